@@ -37,6 +37,7 @@ from stagewise.functions.expressions import (
 )
 from stagewise.operators.running import bucketed_running_sum
 from stagewise.operators.temporal import stage_milestones, stage_transitions
+from stagewise.sources.snapshot_store import merge_first_per_key
 from stagewise.sources.tables import RawTables
 
 # ---------------------------------------------------------------------------
@@ -588,3 +589,25 @@ def value_by_segment(spark: SparkSession, root: str, as_of: dt.datetime | str |
         F.count("value").alias("valued"),
         F.sum("value").alias("value"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Maintained snapshot
+# ---------------------------------------------------------------------------
+
+
+def snapshot_view(stored: DataFrame) -> DataFrame:
+    """The maintained snapshot in reporting names."""
+    return stored.select(
+        F.col("id").alias("opportunityid"), "accountid", "stagename", "createddate",
+        F.col("date_lost__c").alias("date_lost"), F.col("project_start_date__c").alias("project_start_date"),
+        "isdeleted")
+
+
+def upsert_opportunity_snapshot(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of opportunity rows into the stored live snapshot: live
+    rows only (a deleted row never removes an earlier live one), earliest
+    row per id, ties by every other column. Replaying a batch changes
+    nothing, and batches may arrive in any order."""
+    live = batch.where(F.col("isdeleted") == F.lit(False))
+    return snapshot_view(merge_first_per_key(spark, store_path, live, key="id", order=["createddate"]))

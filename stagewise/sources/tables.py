@@ -68,3 +68,20 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict, root: str = "") -> "RawTables":
+        """Tables given as DataFrames (for example a snapshot assembled by a
+        caller); missing tables are still read from ``root``."""
+        t = cls(spark, root)
+        for name, df in frames.items():
+            check_schema(name, df.schema, RAW_SCHEMAS[name])
+            t._cache[name] = df.select(*[f.name for f in RAW_SCHEMAS[name].fields])
+        return t
+
+    def with_tables(self, **frames: DataFrame) -> "RawTables":
+        """A copy with some tables replaced."""
+        t = RawTables(self.spark, self.root)
+        t._cache.update(self._cache)
+        t._cache.update(frames)
+        return t
