@@ -32,10 +32,14 @@ def _bucket(ts: Column, unit: str) -> Column:
 
 def bucketed_running_sum(df: DataFrame, keys: Sequence[str], time_col: str,
                          order: Sequence[Column | str], value: Column | str,
-                         out_col: str, unit: str = "month") -> DataFrame:
+                         out_col: str, unit: str = "month", keys_not_null: bool = False) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over the key's rows up to and
     including this row in ``(time_col, *order)`` order. NULL keys form one
     group. ``time_col`` must not be NULL; ``order`` must make the order total.
+
+    With ``keys_not_null`` the final join uses plain equality, so it reuses
+    the (key, bucket) partitioning of the running sums instead of shuffling
+    them again.
     """
     val = F.col(value) if isinstance(value, str) else value
     order_cols = [F.col(time_col)] + [F.col(c) if isinstance(c, str) else c for c in order]
@@ -52,7 +56,7 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], time_col: str,
 
     cond = None
     for k in part:
-        term = F.col(k).eqNullSafe(F.col(f"__t_{k}"))
+        term = (F.col(k) == F.col(f"__t_{k}")) if keys_not_null else F.col(k).eqNullSafe(F.col(f"__t_{k}"))
         cond = term if cond is None else (cond & term)
     joined = staged.join(totals, cond, "inner")
     out = joined.select(*[F.col(c) for c in df.columns],
@@ -62,9 +66,9 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], time_col: str,
 
 def bucketed_row_number(df: DataFrame, keys: Sequence[str], time_col: str,
                         order: Sequence[Column | str], out_col: str,
-                        unit: str = "month") -> DataFrame:
+                        unit: str = "month", keys_not_null: bool = False) -> DataFrame:
     """Add ``out_col``: the 1-based position of the row among its key's rows
     ordered by ``(time_col, *order)``. Equal to ``row_number()`` over that
     window, computed without sending a whole key to one task."""
-    out = bucketed_running_sum(df, keys, time_col, order, F.lit(1).cast("bigint"), out_col, unit)
+    out = bucketed_running_sum(df, keys, time_col, order, F.lit(1).cast("bigint"), out_col, unit, keys_not_null)
     return out.withColumn(out_col, F.col(out_col).cast("bigint"))

@@ -37,6 +37,7 @@ from stagewise.functions.expressions import (
 )
 from stagewise.operators.running import bucketed_running_sum
 from stagewise.operators.temporal import stage_milestones, stage_transitions
+from stagewise.session import materialize
 from stagewise.sources.snapshot_store import merge_first_per_key
 from stagewise.sources.tables import RawTables
 
@@ -232,17 +233,24 @@ def active_engagements(life: DataFrame, bucket_unit: str = "month") -> DataFrame
     spread over many tasks (see :mod:`stagewise.operators.running`).
     Opportunities without an account count 0.
     """
-    iv = engagement_intervals(life).where(F.col("accountid").isNotNull())
-    starts = iv.select("accountid", F.col("start_date").alias("t"), F.lit(1).alias("kind"),
-                       F.lit(1).cast("bigint").alias("delta"), F.lit(None).cast("string").alias("opportunityid"))
-    ends = iv.where(F.col("end_date").isNotNull()).select(
-        "accountid", F.greatest("start_date", "end_date").alias("t"), F.lit(1).alias("kind"),
-        F.lit(-1).cast("bigint").alias("delta"), F.lit(None).cast("string").alias("opportunityid"))
-    probes = life.where(F.col("accountid").isNotNull()).select(
-        "accountid", F.col("opportunity_created_date").alias("t"), F.lit(0).alias("kind"),
-        F.lit(0).cast("bigint").alias("delta"), "opportunityid")
-    events = probes.unionByName(starts).unionByName(ends)
-    swept = bucketed_running_sum(events, ["accountid"], "t", ["kind"], "delta", "active", unit=bucket_unit)
+    ended = F.coalesce(F.col("complete_date"), F.col("lost_date"))
+    event = "struct<t:timestamp_ntz,kind:int,delta:bigint,probe:boolean>"
+    probe = F.struct(F.col("opportunity_created_date").alias("t"), F.lit(0).alias("kind"),
+                     F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("probe"))
+    start = F.when(F.col("start_date").isNotNull(), F.struct(
+        F.col("start_date").alias("t"), F.lit(1).alias("kind"), F.lit(1).cast("bigint").alias("delta"),
+        F.lit(False).alias("probe"))).cast(event)
+    end = F.when(F.col("start_date").isNotNull() & ended.isNotNull(), F.struct(
+        F.greatest(F.col("start_date"), ended).alias("t"), F.lit(1).alias("kind"),
+        F.lit(-1).cast("bigint").alias("delta"), F.lit(False).alias("probe"))).cast(event)
+    # One pass over the opportunities emits all three kinds of event.
+    events = life.where(F.col("accountid").isNotNull()).select(
+        "accountid", "opportunityid", F.explode(F.array(probe.cast(event), start, end)).alias("e")
+    ).where(F.col("e").isNotNull()).select(
+        "accountid", F.when(F.col("e.probe"), F.col("opportunityid")).alias("opportunityid"),
+        F.col("e.t").alias("t"), F.col("e.kind").alias("kind"), F.col("e.delta").alias("delta"))
+    swept = bucketed_running_sum(events, ["accountid"], "t", ["kind"], "delta", "active", unit=bucket_unit,
+                                 keys_not_null=True)
     counted = swept.where(F.col("kind") == 0).select("opportunityid", "active")
     return life.select("opportunityid", "accountid", "opportunity_created_date").join(
         counted, "opportunityid", "left"
@@ -412,10 +420,17 @@ def segmented(life: DataFrame, geo: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def opportunity_core(t: RawTables, as_of: Column) -> DataFrame:
+def opportunity_core(t: RawTables, as_of: Column, life: DataFrame | None = None) -> DataFrame:
     """Every column of the opportunity table except those drawn from the pair
-    table, after the in-house / test exclusion."""
-    seg = segmented(build_lifecycle(t), t.opportunity_geo, as_of)
+    table, after the in-house / test exclusion.
+
+    The lifecycle frame feeds the row itself, the per-account first trial and
+    the active-engagement sweep; pass a written one, or it is built and saved
+    once as a reliable checkpoint so the history is not re-read per consumer.
+    """
+    if life is None:
+        life = materialize(build_lifecycle(t))
+    seg = segmented(life, t.opportunity_geo, as_of)
     led = leader_lookup(seg, t.staff_user)
     jobs = job_staff_enrich(t.jobs, t.staff_user)
     j = led.join(jobs.withColumnRenamed("job_id", "__job_id"), F.col("job_id") == F.col("__job_id"), "left")

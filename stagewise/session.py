@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every plan assumes: UTC wall clock for calendar functions, ANSI casts
 # (a strict cast must fail on bad text), and adaptive execution so that join
@@ -64,3 +64,11 @@ def checkpoint_base(spark: SparkSession, required: bool = True) -> str | None:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint base, unique to this call."""
     return f"{checkpoint_base(spark).rstrip('/')}/stagewise/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint written
+    to the shared checkpoint folder, so consumers read the saved rows instead
+    of re-running the plan, and a lost executor costs a re-read, not a
+    recomputation."""
+    return df.checkpoint(eager=True)
