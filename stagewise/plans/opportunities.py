@@ -429,7 +429,7 @@ def opportunity_core(t: RawTables, as_of: Column, life: DataFrame | None = None)
     once as a reliable checkpoint so the history is not re-read per consumer.
     """
     if life is None:
-        life = materialize(build_lifecycle(t))
+        life = materialize(build_lifecycle(t), "lifecycle")
     seg = segmented(life, t.opportunity_geo, as_of)
     led = leader_lookup(seg, t.staff_user)
     jobs = job_staff_enrich(t.jobs, t.staff_user)

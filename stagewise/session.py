@@ -66,9 +66,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_base(spark).rstrip('/')}/stagewise/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage: a reliable checkpoint written
-    to the shared checkpoint folder, so consumers read the saved rows instead
-    of re-running the plan, and a lost executor costs a re-read, not a
-    recomputation."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once and cut its lineage: the rows are written as a
+    Parquet table in a fresh folder under the shared checkpoint folder and
+    read back, so every consumer reads the saved rows instead of re-running
+    the plan, a lost executor costs a re-read rather than a recomputation,
+    and the planner sees the table's real size."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

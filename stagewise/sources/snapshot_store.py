@@ -2,9 +2,9 @@
 
 The store is a Parquet folder partitioned by a hash bucket of the key. A
 merge touches only the buckets its batch hits: it reads those buckets, merges
-them with the batch, materialises the result as a reliable checkpoint (so the
-write no longer depends on the files it replaces) and overwrites just those
-partitions. The merge rule must be idempotent and order-free (here: keep the
+them with the batch, writes the result to a staging table under the shared
+checkpoint folder (so the write no longer depends on the files it replaces)
+and overwrites just those partitions. The merge rule must be idempotent and order-free (here: keep the
 row that sorts first), so replaying a batch, or applying batches in another
 order, leaves the same table.
 """
@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewise.session import materialize
+
 BUCKET = "__bucket"
 
 
@@ -46,6 +48,6 @@ def merge_first_per_key(spark: SparkSession, path: str, batch: DataFrame, key: s
         incoming = incoming.unionByName(stored.select(*cols, BUCKET).join(touched, BUCKET, "left_semi"))
     merged = incoming.groupBy(BUCKET, key).agg(F.min(F.struct(*order, *others)).alias("r")).select(
         key, *[F.col(f"r.{c}").alias(c) for c in [*order, *others]], BUCKET)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "snapshot_merge")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return spark.read.parquet(path).drop(BUCKET)
