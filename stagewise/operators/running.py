@@ -72,3 +72,48 @@ def bucketed_row_number(df: DataFrame, keys: Sequence[str], time_col: str,
     window, computed without sending a whole key to one task."""
     out = bucketed_running_sum(df, keys, time_col, order, F.lit(1).cast("bigint"), out_col, unit, keys_not_null)
     return out.withColumn(out_col, F.col(out_col).cast("bigint"))
+
+
+def bucketed_neighbour(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str],
+                       carry: Sequence[str], out_col: str, direction: str = "previous",
+                       unit: str = "month", keys_not_null: bool = False) -> DataFrame:
+    """Add ``out_col``: a struct of ``carry`` columns from the previous (or
+    next) row of the same key in ``(time_col, *tiebreak)`` order, ascending
+    with NULLs first; NULL for the key's first (or last) row.
+
+    Equal to ``lag``/``lead`` of that struct over a key window, computed per
+    (key, calendar bucket): inside a bucket the neighbour comes from a window;
+    a bucket's first (or last) row takes the last (or first) row of the
+    nearest non-empty earlier (or later) bucket, found by a window over one
+    summary row per bucket. A key with very many rows is spread over as many
+    tasks as it has buckets.
+    """
+    if direction not in ("previous", "next"):
+        raise ValueError(direction)
+    b = "__nb_bucket"
+    part = [*keys, b]
+    order = [time_col, *tiebreak]
+    carried = F.struct(*[F.col(c).alias(c) for c in carry])
+    staged = df.withColumn(b, _bucket(F.col(time_col), unit))
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    step = F.lag if direction == "previous" else F.lead
+    staged = staged.withColumn("__nb_within", step(carried, 1).over(w))
+
+    edge = F.max if direction == "previous" else F.min
+    ordered = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
+    payload = [F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]
+    summary = staged.groupBy(*part).agg(edge(F.struct(*ordered, *payload)).alias("__nb_edge"))
+    wb = Window.partitionBy(*keys).orderBy(F.col(b))
+    summary = summary.select(
+        *[F.col(k).alias(f"__nb_{k}") for k in part],
+        step(F.struct(*[F.col(f"__nb_edge.c{i}").alias(c) for i, c in enumerate(carry)]), 1).over(wb)
+        .alias("__nb_across"))
+
+    cond = None
+    for k in part:
+        term = (F.col(k) == F.col(f"__nb_{k}")) if keys_not_null else F.col(k).eqNullSafe(F.col(f"__nb_{k}"))
+        cond = term if cond is None else (cond & term)
+    joined = staged.join(summary, cond, "inner")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.when(F.col("__nb_within").isNotNull(), F.col("__nb_within"))
+                         .otherwise(F.col("__nb_across")).alias(out_col))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stagewise import rules
 from stagewise.functions.expressions import elapsed_days, first_digit_run_id, month_start, quarter_start
 from stagewise.operators.relational import keep_live
+from stagewise.operators.running import bucketed_neighbour
 from stagewise.operators.temporal import stage_transitions
 from stagewise.plans.opportunities import live_snapshot, milestones
 from stagewise.sources.schemas import RAW_TABLE_NAMES
@@ -144,9 +145,10 @@ def approx_stage_dwell_quantiles(spark: SparkSession, root: str, accuracy: int =
     """Approximate median and 90th percentile of days spent in a stage before
     the opportunity's next transition (relative rank error 1/accuracy)."""
     tr = stage_transitions(RawTables(spark, root).opportunity_history)
-    w = Window.partitionBy("opportunityid").orderBy(F.col("modified_date"), F.col("tostage").asc_nulls_first())
-    nxt = tr.withColumn("__next", F.lead("modified_date").over(w)).where(F.col("__next").isNotNull())
-    dwell = F.timestamp_diff("MICROSECOND", F.col("modified_date"), F.col("__next")).cast("double") / F.lit(86400e6)
+    nxt = bucketed_neighbour(tr, ["opportunityid"], "modified_date", ["tostage"], ["modified_date"], "__n",
+                             direction="next").where(F.col("__n").isNotNull())
+    dwell = F.timestamp_diff("MICROSECOND", F.col("modified_date"), F.col("__n.modified_date")).cast("double") \
+        / F.lit(86400e6)
     nxt = nxt.select(F.col("tostage").alias("stage"), dwell.alias("dwell"))
     return nxt.groupBy("stage").agg(
         F.count(F.lit(1)).alias("n"),

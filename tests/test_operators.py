@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stagewise.operators.relational import band_join, first_per_key, last_per_key
-from stagewise.operators.running import bucketed_row_number, bucketed_running_sum
+from stagewise.operators.running import bucketed_neighbour, bucketed_row_number, bucketed_running_sum
 
 
 def _events(spark, n=3000, seed=7):
@@ -58,3 +58,15 @@ def test_band_join_equals_brute_force(spark):
     cols = ["lid", "rid"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
     assert got.count() > 0
+
+
+def test_bucketed_neighbour_equals_lag_and_lead(spark):
+    df = _events(spark).withColumn("s", F.when(F.col("id") % 7 == 0, None).otherwise(F.col("v").cast("string")))
+    df = df.unionByName(df.where(F.col("id") % 11 == 0))  # exact repeats
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("s").asc_nulls_first())
+    for direction, fn in (("previous", F.lag), ("next", F.lead)):
+        got = bucketed_neighbour(df, ["k"], "t", ["s"], ["s", "v"], "nb", direction=direction)
+        want = df.withColumn("nb", fn(F.struct("s", "v"), 1).over(w))
+        g = sorted(((str(r.k), r.t, str(r.s), r.id, r.nb and r.nb.s) for r in got.collect()), key=str)
+        e = sorted(((str(r.k), r.t, str(r.s), r.id, r.nb and r.nb.s) for r in want.collect()), key=str)
+        assert g == e
