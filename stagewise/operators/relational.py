@@ -62,6 +62,16 @@ def union_tagged(frames: Mapping[str, DataFrame], tag_col: str = "source") -> Da
     return out
 
 
+def audit_columns(df: DataFrame, actor: str, as_of: Column) -> DataFrame:
+    """Append created/updated time and author columns for a written table."""
+    return df.withColumns({
+        "bq_created_dt": as_of,
+        "bq_updated_dt": as_of,
+        "bq_created_by": F.lit(actor),
+        "bq_updated_by": F.lit(actor),
+    })
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; keys appear once."""
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])

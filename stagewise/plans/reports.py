@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stagewise import rules
 from stagewise.functions.expressions import elapsed_days, first_digit_run_id, month_start, quarter_start
-from stagewise.operators.relational import keep_live
+from stagewise.operators.relational import keep_live, union_tagged
 from stagewise.operators.running import bucketed_neighbour
 from stagewise.operators.temporal import stage_transitions
 from stagewise.plans.opportunities import live_snapshot, milestones
@@ -185,34 +185,28 @@ def developer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per developer: live proposals and distinct jobs, shortlist rows, live
     requests and live opportunities whose link names the developer.
 
-    Each source is counted on its own (partially aggregated), then the small
-    per-developer counts are stacked and summed, instead of a chain of full
-    outer joins.
+    Each source is counted on its own (partially aggregated); the small
+    per-developer counts are stacked with a tagged union (missing counts are
+    NULL) and summed, instead of a chain of full outer joins.
     """
     t = RawTables(spark, root)
-    zero = F.lit(0).cast("bigint")
     live_m = F.col("is_deleted") == 0
-    m = t.job_match.where(F.col("developer_id").isNotNull()).groupBy("developer_id").agg(
-        F.count(F.when(live_m, F.lit(1))).alias("matches"),
-        F.countDistinct(F.when(live_m, F.col("job_id"))).alias("jobs_matched"),
-    ).select("developer_id", "matches", "jobs_matched", zero.alias("packet_rows"), zero.alias("requests"),
-             zero.alias("opportunities"))
-    p = t.interactive_packet_developers.where(F.col("developer_id").isNotNull()).groupBy("developer_id").agg(
-        F.count(F.lit(1)).alias("packet_rows")).select(
-        "developer_id", zero.alias("matches"), zero.alias("jobs_matched"), "packet_rows", zero.alias("requests"),
-        zero.alias("opportunities"))
-    r = t.self_serve_interview_requests.where(F.col("developer_id").isNotNull()).groupBy("developer_id").agg(
-        F.count(F.when(F.col("is_deleted") == 0, F.lit(1))).alias("requests")).select(
-        "developer_id", zero.alias("matches"), zero.alias("jobs_matched"), zero.alias("packet_rows"), "requests",
-        zero.alias("opportunities"))
-    dev_id = first_digit_run_id("matching_system_developer_link__c")
-    o = live_snapshot(t.opportunity).select(dev_id.alias("developer_id")).where(
-        F.col("developer_id").isNotNull()).groupBy("developer_id").agg(F.count(F.lit(1)).alias("opportunities")) \
-        .select("developer_id", zero.alias("matches"), zero.alias("jobs_matched"), zero.alias("packet_rows"),
-                zero.alias("requests"), "opportunities")
-    stacked = m.unionByName(p).unionByName(r).unionByName(o)
+    counts = {
+        "job_match": t.job_match.where(F.col("developer_id").isNotNull()).groupBy("developer_id").agg(
+            F.count(F.when(live_m, F.lit(1))).alias("matches"),
+            F.countDistinct(F.when(live_m, F.col("job_id"))).alias("jobs_matched")),
+        "shortlists": t.interactive_packet_developers.where(F.col("developer_id").isNotNull())
+        .groupBy("developer_id").agg(F.count(F.lit(1)).alias("packet_rows")),
+        "requests": t.self_serve_interview_requests.where(F.col("developer_id").isNotNull())
+        .groupBy("developer_id").agg(F.count(F.when(F.col("is_deleted") == 0, F.lit(1))).alias("requests")),
+        "opportunities": live_snapshot(t.opportunity).select(
+            first_digit_run_id("matching_system_developer_link__c").alias("developer_id")).where(
+            F.col("developer_id").isNotNull()).groupBy("developer_id").agg(
+            F.count(F.lit(1)).alias("opportunities")),
+    }
+    stacked = union_tagged(counts, "source")
     return stacked.groupBy("developer_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in
           ("matches", "jobs_matched", "packet_rows", "requests", "opportunities")])
 
 
