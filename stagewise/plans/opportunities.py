@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise import rules
@@ -538,6 +538,43 @@ def active_engagements_report(spark: SparkSession, root: str) -> DataFrame:
     return active_engagements(build_lifecycle(RawTables(spark, root)))
 
 
+def _month_index(ts: Column) -> Column:
+    """Months since year 0, so consecutive months differ by one."""
+    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
+
+
+def account_engagement_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and month from its first engagement: engagements started
+    and ended in the month and active at the month's end.
+
+    An engagement is active at a month end when it started on or before it
+    and had not ended by then (ends before the start count at the start).
+    Starts and ends are counted per (account, month) first, so the running
+    total per account runs over one row per month, and each level is
+    repeated over the quiet months until the account's next change.
+    """
+    iv = engagement_intervals(build_lifecycle(RawTables(spark, root))).where(F.col("accountid").isNotNull())
+    starts = iv.select("accountid", _month_index(F.col("start_date")).alias("m"), F.lit(1).alias("started"),
+                       F.lit(0).alias("ended"))
+    ends = iv.where(F.col("end_date").isNotNull()).select(
+        "accountid", _month_index(F.greatest("start_date", "end_date")).alias("m"), F.lit(0).alias("started"),
+        F.lit(1).alias("ended"))
+    per_month = starts.unionByName(ends).groupBy("accountid", "m").agg(
+        F.sum("started").cast("bigint").alias("started"), F.sum("ended").cast("bigint").alias("ended"))
+    w = Window.partitionBy("accountid").orderBy("m")
+    levels = per_month.withColumn(
+        "active", F.sum(F.col("started") - F.col("ended")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("__next", F.lead("m").over(w))
+    quiet = levels.where(F.col("__next").isNotNull() & (F.col("__next") > F.col("m") + 1)).select(
+        "accountid", F.explode(F.sequence(F.col("m") + 1, F.col("__next") - 1)).alias("m"),
+        F.lit(0).cast("bigint").alias("started"), F.lit(0).cast("bigint").alias("ended"), "active")
+    out = levels.select("accountid", "m", "started", "ended", "active").unionByName(quiet)
+    return out.select(
+        "accountid",
+        F.make_date((F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+        "started", "ended", F.col("active").cast("bigint").alias("active_at_month_end"))
+
+
 def client_type_report(spark: SparkSession, root: str) -> DataFrame:
     """New or existing client per live opportunity."""
     life = build_lifecycle(RawTables(spark, root))

@@ -25,8 +25,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewise.functions.expressions import elapsed_days
 from stagewise.plans import opportunities as opp
 from stagewise.plans import pairs
+from stagewise.plans.reports import exact_lower_percentiles
 from stagewise.session import scratch_path
 from stagewise.sources.curated import mark_done, publish, read_marker
 from stagewise.sources.tables import RawTables
@@ -192,3 +194,36 @@ def job_funnel_summary(spark: SparkSession, root: str, as_of: str | None = None)
         F.coalesce(F.col("opportunities"), zero).alias("opportunities"),
         "value",
     )
+
+
+def pair_stage_durations(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """How fast pairs move through the funnel, per serve channel: exact median
+    and 90th percentile of whole days from serve to interview, interview to
+    chosen, and chosen to start, over pairs that reached both ends."""
+    p = job_dev_pairs(spark, root, as_of)
+    steps = F.array(
+        F.struct(F.lit("serve_to_interview").alias("step"), elapsed_days("si_date", "serve_date").alias("days")),
+        F.struct(F.lit("interview_to_chosen").alias("step"), elapsed_days("chosen_date", "si_date").alias("days")),
+        F.struct(F.lit("chosen_to_start").alias("step"), elapsed_days("start_date", "chosen_date").alias("days")),
+    )
+    days = p.select("serve_type", F.explode(steps).alias("s")).select(
+        "serve_type", F.col("s.step").alias("step"), F.col("s.days").alias("days")).where(
+        F.col("days").isNotNull())
+    out = exact_lower_percentiles(days, ["serve_type", "step"], "days", {"p50_days": 0.5, "p90_days": 0.9})
+    return out.select("serve_type", "step", F.col("n").cast("bigint").alias("pairs"),
+                      F.col("p50_days").cast("bigint").alias("p50_days"),
+                      F.col("p90_days").cast("bigint").alias("p90_days"))
+
+
+def rejections_by_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per job: interviewed pairs, soft and hard interview rejections that
+    stood (no developer chosen afterwards), and the rejected share."""
+    p = job_dev_pairs(spark, root, as_of).where(F.col("job_id").isNotNull())
+    out = p.groupBy("job_id").agg(
+        F.sum("is_si").alias("interviewed"),
+        F.count(F.when(F.col("reject_type") == F.lit("soft"), F.lit(1))).alias("soft_rejections"),
+        F.count(F.when(F.col("reject_type") == F.lit("hard"), F.lit(1))).alias("hard_rejections"),
+    )
+    rejected = F.col("soft_rejections") + F.col("hard_rejections")
+    return out.withColumn("rejected_share",
+                          F.when(F.col("interviewed") > 0, rejected / F.col("interviewed")))

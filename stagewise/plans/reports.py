@@ -99,7 +99,8 @@ def stage_counts_at_month_end(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _exact_lower_percentiles(values: DataFrame, group: str, value: str, ps: dict[str, float]) -> DataFrame:
+def exact_lower_percentiles(values: DataFrame, group: str | list[str], value: str,
+                            ps: dict[str, float]) -> DataFrame:
     """Lower nearest-rank percentiles per group: for each p the smallest value
     v with at least p of the group's values at or below v.
 
@@ -107,15 +108,16 @@ def _exact_lower_percentiles(values: DataFrame, group: str, value: str, ps: dict
     (group, value) (partially aggregated), then a running count over the
     distinct values of each group locates each rank.
     """
-    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(group).orderBy(value)
+    groups = [group] if isinstance(group, str) else list(group)
+    hist = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(*groups).orderBy(value)
     hist = hist.withColumn("__cum", F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-        .withColumn("__n", F.sum("__c").over(Window.partitionBy(group)))
+        .withColumn("__n", F.sum("__c").over(Window.partitionBy(*groups)))
     aggs = [F.max("__n").alias("n")]
     for name, p in ps.items():
         rank = F.ceil(F.col("__n") * F.lit(p))
         aggs.append(F.min(F.when(F.col("__cum") >= rank, F.col(value))).alias(name))
-    return hist.groupBy(group).agg(*aggs)
+    return hist.groupBy(*groups).agg(*aggs)
 
 
 def time_to_chosen_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +130,7 @@ def time_to_chosen_percentiles(spark: SparkSession, root: str) -> DataFrame:
         quarter_start("createddate").alias("creation_quarter"),
         elapsed_days("chosen_first", "createddate").alias("days"),
     ).where(F.col("days").isNotNull())
-    out = _exact_lower_percentiles(days, "creation_quarter", "days", {"p50": 0.5, "p90": 0.9})
+    out = exact_lower_percentiles(days, "creation_quarter", "days", {"p50": 0.5, "p90": 0.9})
     return out.select("creation_quarter", F.col("n").cast("bigint").alias("n"),
                       F.col("p50").cast("bigint").alias("p50"), F.col("p90").cast("bigint").alias("p90"))
 

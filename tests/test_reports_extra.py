@@ -113,3 +113,48 @@ def test_monthly_funnel_counts_are_bounded(spark, odd):
     rows = reports.monthly_funnel(spark, odd).collect()
     assert rows and all(r.chosen <= r.opportunities and r.trials <= r.opportunities
                         and r.starts <= r.opportunities for r in rows)
+
+
+def test_account_engagement_timeline_matches_interval_count(spark, sf001):
+    from stagewise.plans import opportunities as opp
+    got = opp.account_engagement_timeline(spark, sf001)
+    iv = opp.engagement_intervals(opp.build_lifecycle(RawTables(spark, sf001))).where(
+        F.col("accountid").isNotNull()).toPandas()
+    rows = got.toPandas()
+    assert not rows.duplicated(["accountid", "month"]).any()
+    sample = rows.sample(n=min(300, len(rows)), random_state=3)
+    for r in sample.itertuples():
+        month_end = pd.Timestamp(r.month) + pd.offsets.MonthBegin(1)
+        a = iv[iv.accountid == r.accountid]
+        end = a[["start_date", "end_date"]].max(axis=1).where(a.end_date.notna())
+        active = ((a.start_date < month_end) & (end.isna() | (end >= month_end))).sum()
+        assert active == r.active_at_month_end
+
+
+def test_pair_stage_durations_are_exact(spark, sf001):
+    from stagewise.plans import refresh
+    got = refresh.pair_stage_durations(spark, sf001, "2026-01-01 00:00:00").toPandas()
+    pairs = refresh.job_dev_pairs(spark, sf001, "2026-01-01 00:00:00").toPandas()
+    for r in got.itertuples():
+        sub = pairs[pairs.serve_type.isna()] if r.serve_type is None else pairs[pairs.serve_type == r.serve_type]
+        a, b = {"serve_to_interview": ("serve_date", "si_date"), "interview_to_chosen": ("si_date", "chosen_date"),
+                "chosen_to_start": ("chosen_date", "start_date")}[r.step]
+        d = (sub[b] - sub[a]).dropna()
+        days = np.sort(np.trunc(d.dt.total_seconds().values / 86400).astype(int))
+        assert len(days) == r.pairs
+        assert days[int(np.ceil(0.5 * len(days))) - 1] == r.p50_days
+        assert days[int(np.ceil(0.9 * len(days))) - 1] == r.p90_days
+
+
+def test_rejections_by_job_counts(spark, sf001):
+    from stagewise.plans import refresh
+    got = refresh.rejections_by_job(spark, sf001, "2026-01-01 00:00:00").toPandas().set_index("job_id")
+    pairs = refresh.job_dev_pairs(spark, sf001, "2026-01-01 00:00:00").toPandas()
+    pairs = pairs[pairs.job_id.notna()]
+    want = pairs.groupby("job_id").agg(interviewed=("is_si", "sum"),
+                                       soft=("reject_type", lambda s: (s == "soft").sum()),
+                                       hard=("reject_type", lambda s: (s == "hard").sum()))
+    assert len(got) == len(want)
+    for job, r in want.iterrows():
+        g = got.loc[job]
+        assert (g.interviewed, g.soft_rejections, g.hard_rejections) == (r.interviewed, r.soft, r.hard)
