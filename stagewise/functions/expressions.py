@@ -63,8 +63,12 @@ def first_digit_run_id(col: Column | str) -> Column:
 
 
 def strict_long(col: Column | str) -> Column:
-    """Text to 64-bit integer; with ANSI casts on, bad text fails the job."""
-    return _col(col).cast("bigint")
+    """Text to 64-bit integer; text that is not an integer fails the job
+    (whatever the session's ANSI setting), NULL stays NULL."""
+    c = _col(col)
+    parsed = c.try_cast("bigint")
+    return F.when(c.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("not a 64-bit integer: "), c)).cast("bigint")).otherwise(parsed)
 
 
 def elapsed_days(end: Column | str, start: Column | str) -> Column:

@@ -184,7 +184,7 @@ def test_non_integer_leader_id_fails_the_job(spark):
     with pytest.raises((PySparkException, Exception)) as failure:
         opp.leader_lookup(opp.live_snapshot(t.opportunity).select(
             F.col("id").alias("opportunityid"), "vertical_eng_leader__c"), t.staff_user).collect()
-    assert "CAST" in str(failure.value).upper() or "NUMBER" in str(failure.value).upper()
+    assert "NOT A 64-BIT INTEGER" in str(failure.value).upper()
 
 
 def test_snapshot_keeps_earliest_live_row(spark):
