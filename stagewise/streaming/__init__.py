@@ -1,0 +1 @@
+"""Structured Streaming jobs over the audit log and the stage history."""
