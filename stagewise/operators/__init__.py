@@ -6,7 +6,6 @@ from stagewise.operators.relational import (
     first_per_key,
     keep_live,
     last_per_key,
-    null_safe_join,
     union_tagged,
 )
 from stagewise.operators.running import bucketed_neighbour, bucketed_row_number, bucketed_running_sum
@@ -21,7 +20,6 @@ __all__ = [
     "first_per_key",
     "keep_live",
     "last_per_key",
-    "null_safe_join",
     "stage_milestones",
     "stage_transitions",
     "status_changes",

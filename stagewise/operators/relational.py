@@ -1,5 +1,5 @@
 """Relational operators: top-1 per key, soft-delete filters, tagged unions,
-null-safe joins and a bucketed band join.
+audit columns and a bucketed band join.
 """
 
 from __future__ import annotations
@@ -72,21 +72,6 @@ def audit_columns(df: DataFrame, actor: str, as_of: Column) -> DataFrame:
     })
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; keys appear once."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else (cond & term)
-    joined = left.join(renamed, cond, how)
-    if how in ("inner", "left", "left_outer"):
-        return joined.drop(*[f"__r_{k}" for k in keys])
-    merged = [F.coalesce(left[k], renamed[f"__r_{k}"]).alias(k) for k in keys]
-    rest = [c for c in joined.columns if c not in keys and not c.startswith("__r_")]
-    return joined.select(*merged, *rest)
-
-
 def _epoch_day(ts: Column) -> Column:
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
 
