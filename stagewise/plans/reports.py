@@ -251,14 +251,29 @@ def request_to_opportunity_conversion(spark: SparkSession, root: str) -> DataFra
     return out.withColumn("rate", F.col("converted").cast("double") / F.col("pairs"))
 
 
-def approx_developers_per_job(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct developers proposed per job (HyperLogLog++ with
-    relative standard deviation ``rsd``), with the exact proposal count."""
-    m = RawTables(spark, root).job_match.where(F.col("developer_id").isNotNull())
-    return m.groupBy("job_id").agg(
-        F.approx_count_distinct("developer_id", rsd).alias("developers"),
+def approx_developers_per_job(spark: SparkSession, root: str, rsd: float = 0.01,
+                              exact_below: int = 1000) -> DataFrame:
+    """Distinct developers proposed per job, approximately, with the exact
+    proposal count.
+
+    Every job gets a HyperLogLog++ estimate (relative standard deviation
+    ``rsd``). A sketch's error is relative, so on a job with few developers a
+    single register collision is already several percent; jobs estimated
+    below ``exact_below`` are therefore counted exactly, as distinct (job,
+    developer) pairs reduced per job (a two-level aggregation, no value
+    collection). Large jobs, where exact counting would shuffle every pair,
+    keep the sketch.
+    """
+    m = RawTables(spark, root).job_match.where(F.col("developer_id").isNotNull()).select("job_id", "developer_id")
+    sketch = m.groupBy("job_id").agg(
+        F.approx_count_distinct("developer_id", rsd).alias("estimate"),
         F.count(F.lit(1)).alias("proposals"),
     )
+    small = sketch.where(F.col("estimate") < exact_below).select("job_id")
+    exact = m.join(small, "job_id", "left_semi").distinct() \
+        .groupBy("job_id").agg(F.count(F.lit(1)).alias("exact"))
+    return sketch.join(exact, "job_id", "left").select(
+        "job_id", F.coalesce(F.col("exact"), F.col("estimate")).alias("developers"), "proposals")
 
 
 def approx_top_requested_companies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -53,17 +53,30 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_to_end(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-               output_mode: str = "update", available_now: bool = True) -> None:
-    """Run a streaming query over everything available (restarting from
-    ``checkpoint`` if it exists) and wait for it to finish."""
+def start_stream(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                 output_mode: str = "update", available_now: bool = True):
+    """Start a streaming query writing through ``sink``, resuming from
+    ``checkpoint`` if it exists."""
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return writer.start()
+
+
+def wait_for(*queries) -> None:
+    """Wait until every query has processed what was available; re-raise a
+    query's failure."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def run_to_end(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
+               output_mode: str = "update", available_now: bool = True) -> None:
+    """Run one streaming query over everything available and wait for it."""
+    wait_for(start_stream(df, checkpoint, sink, output_mode, available_now))
 
 
 def latest_per_key(spark: SparkSession, changelog: str, keys: Sequence[str], value_cols: Sequence[str],

@@ -10,8 +10,9 @@ arbitrarily late and must still count; state therefore grows with the number
 of keys (use the RocksDB state store provider on a cluster).
 
 * :func:`daily_log_volume`     changes, distinct rows and distinct row ids
-                               per (day, source table): three streaming
-                               aggregations (two after streaming de-duplication)
+                               per (day, source table): three concurrent
+                               streaming aggregations (two after streaming
+                               de-duplication)
 * :func:`pair_interviews`      earliest interview-stage change per live pair:
                                a stream-static join to the matches and a
                                streaming ``min``; a late, earlier change
@@ -34,7 +35,14 @@ from stagewise.operators.relational import keep_live
 from stagewise.operators.temporal import stage_milestones, stage_transitions
 from stagewise.session import scratch_path
 from stagewise.sources.tables import RawTables
-from stagewise.streaming.core import changelog_writer, latest_per_key, read_stream, run_to_end
+from stagewise.streaming.core import (
+    changelog_writer,
+    latest_per_key,
+    read_stream,
+    run_to_end,
+    start_stream,
+    wait_for,
+)
 
 LOG_COLUMNS = ["time_changed", "table_id", "table", "column", "old_value", "new_value", "job_id"]
 
@@ -53,12 +61,14 @@ def daily_log_volume(spark: SparkSession, log_stream: DataFrame, base: str) -> D
         "distinct_rows": with_day.dropDuplicates(LOG_COLUMNS),
         "rows_changed": with_day.dropDuplicates(["day", "table", "table_id"]),
     }
-    results = []
+    running = []
     for name, stream in parts.items():
         counted = stream.groupBy("day", "table").agg(F.count(F.lit(1)).alias(name))
-        run_to_end(counted, f"{base}/checkpoints/{name}", changelog_writer(f"{base}/changelog/{name}"))
-        results.append(latest_per_key(spark, f"{base}/changelog/{name}", ["day", "table"], [name],
-                                      f"day date, `table` string, {name} bigint"))
+        running.append(start_stream(counted, f"{base}/checkpoints/{name}",
+                                    changelog_writer(f"{base}/changelog/{name}")))
+    wait_for(*running)
+    results = [latest_per_key(spark, f"{base}/changelog/{name}", ["day", "table"], [name],
+                              f"day date, `table` string, {name} bigint") for name in parts]
     out = results[0]
     for r in results[1:]:
         out = out.join(r, ["day", "table"], "left")
