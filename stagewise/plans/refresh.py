@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.functions.expressions import elapsed_days
+from stagewise.functions.expressions import elapsed_days, month_start
 from stagewise.plans import opportunities as opp
 from stagewise.plans import pairs
 from stagewise.plans.reports import exact_lower_percentiles
@@ -227,3 +227,38 @@ def rejections_by_job(spark: SparkSession, root: str, as_of: str | None = None)
     rejected = F.col("soft_rejections") + F.col("hard_rejections")
     return out.withColumn("rejected_share",
                           F.when(F.col("interviewed") > 0, rejected / F.col("interviewed")))
+
+
+def pair_funnel_by_month(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Funnel conversion over time: per month of the serve date, pairs
+    served, interviewed and chosen, and the interview and chosen rates.
+    Served pairs without a serve date (a self-serve match with no interview)
+    form the NULL month."""
+    p = job_dev_pairs(spark, root, as_of).where(F.col("is_served") == 1)
+    out = p.groupBy(month_start("serve_date").alias("serve_month")).agg(
+        F.count(F.lit(1)).alias("served"),
+        F.sum("is_si").alias("interviewed"),
+        F.sum("is_rc").alias("chosen"),
+    )
+    return out.select("serve_month", "served", "interviewed", "chosen",
+                      (F.col("interviewed") / F.col("served")).alias("interview_rate"),
+                      (F.col("chosen") / F.col("served")).alias("chosen_rate"))
+
+
+def staff_opportunity_outcomes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per staff member and role (vertical engineering leader, opportunity
+    owner, talent operations) on the opportunity's job: reported
+    opportunities, how many were chosen, started and lost, and their summed
+    value. Each opportunity contributes one row per named role."""
+    o = opportunity_value(spark, root, as_of)
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("staff_name"))
+                      for role in ("vel", "ae", "talent_ops")])
+    stacked = o.select(F.explode(roles).alias("r"), "resource_chosen", "starts", "is_lost", "value").where(
+        F.col("r.staff_name").isNotNull())
+    return stacked.groupBy(F.col("r.role").alias("role"), F.col("r.staff_name").alias("staff_name")).agg(
+        F.count(F.lit(1)).alias("opportunities"),
+        F.sum("resource_chosen").alias("chosen"),
+        F.sum("starts").alias("started"),
+        F.sum("is_lost").alias("lost"),
+        F.sum("value").alias("value"),
+    )

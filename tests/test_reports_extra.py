@@ -158,3 +158,31 @@ def test_rejections_by_job_counts(spark, sf001):
     for job, r in want.iterrows():
         g = got.loc[job]
         assert (g.interviewed, g.soft_rejections, g.hard_rejections) == (r.interviewed, r.soft, r.hard)
+
+
+def test_pair_funnel_by_month_counts(spark, sf001):
+    from stagewise.plans import refresh
+    got = refresh.pair_funnel_by_month(spark, sf001, "2026-01-01 00:00:00").toPandas()
+    p = refresh.job_dev_pairs(spark, sf001, "2026-01-01 00:00:00").toPandas()
+    p = p[p.is_served == 1]
+    month = p.serve_date.dt.to_period("M").dt.start_time
+    want = p.assign(m=month).groupby("m", dropna=False).agg(served=("is_si", "size"), interviewed=("is_si", "sum"),
+                                                           chosen=("is_rc", "sum"))
+    assert got.served.sum() == len(p) and len(got) == len(want)
+    for r in got.itertuples():
+        key = pd.NaT if r.serve_month is None else pd.Timestamp(r.serve_month)
+        w = want.loc[want.index.isna()].iloc[0] if key is pd.NaT else want.loc[key]
+        assert (r.served, r.interviewed, r.chosen) == (w.served, w.interviewed, w.chosen)
+
+
+def test_staff_opportunity_outcomes_counts(spark, sf001):
+    from stagewise.plans import refresh
+    got = refresh.staff_opportunity_outcomes(spark, sf001, "2026-01-01 00:00:00").toPandas()
+    o = refresh.opportunity_value(spark, sf001, "2026-01-01 00:00:00").toPandas()
+    for role in ("vel", "ae", "talent_ops"):
+        want = o[o[role].notna()].groupby(role).agg(n=("opportunityid", "size"), chosen=("resource_chosen", "sum"),
+                                                    lost=("is_lost", "sum"))
+        g = got[got.role == role].set_index("staff_name")
+        assert len(g) == len(want)
+        for name, w in want.iterrows():
+            assert (g.loc[name].opportunities, g.loc[name].chosen, g.loc[name].lost) == (w.n, w.chosen, w.lost)
