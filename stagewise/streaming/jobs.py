@@ -76,8 +76,11 @@ def daily_log_volume(spark: SparkSession, log_stream: DataFrame, base: str) -> D
 
 
 def stream_daily_log_volume(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Daily changes per source table over the audit log read as a stream."""
+    """Daily changes per source table over the audit log read as a stream.
+    The job is started a second time from its checkpoint before the table is
+    returned: the restart finds no new files and counts nothing twice."""
     base = base or scratch_path(spark, "streams/daily_log_volume")
+    daily_log_volume(spark, read_stream(spark, root, "job_changes_history"), base)
     return daily_log_volume(spark, read_stream(spark, root, "job_changes_history"), base)
 
 
@@ -106,9 +109,11 @@ def pair_interviews(spark: SparkSession, log_stream: DataFrame, matches: DataFra
 
 
 def stream_pair_interview_events(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Earliest interview per live pair, over the audit log read as a stream."""
+    """Earliest interview per live pair, over the audit log read as a stream;
+    restarted once from its checkpoint before the table is returned."""
     base = base or scratch_path(spark, "streams/pair_interviews")
     t = RawTables(spark, root)
+    pair_interviews(spark, read_stream(spark, root, "job_changes_history"), t.job_match, base)
     return pair_interviews(spark, read_stream(spark, root, "job_changes_history"), t.job_match, base)
 
 
@@ -146,6 +151,8 @@ def stage_milestones_stream(spark: SparkSession, history_stream: DataFrame, base
 
 
 def stream_stage_milestones(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Milestones per opportunity over the stage history read as a stream."""
+    """Milestones per opportunity over the stage history read as a stream;
+    restarted once from its checkpoint before the table is returned."""
     base = base or scratch_path(spark, "streams/stage_milestones")
+    stage_milestones_stream(spark, read_stream(spark, root, "opportunity_history"), base)
     return stage_milestones_stream(spark, read_stream(spark, root, "opportunity_history"), base)

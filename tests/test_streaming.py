@@ -73,3 +73,13 @@ def test_daily_log_volume_stream_matches_batch(spark, odd):
         F.countDistinct("table_id").alias("rows_changed"))
     # a struct of the whole row is never NULL, so every row takes part in the distinct count
     assert spark_rows(got) == spark_rows(want.select("day", "table", "changes", "distinct_rows", "rows_changed"))
+
+
+def test_registered_streams_restart_without_double_counting(spark, odd):
+    from stagewise.streaming import jobs
+    t = RawTables(spark, odd)
+    got = jobs.stream_pair_interview_events(spark, odd)
+    want = first_interview_events(t.job_changes_history, t.job_match)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    volume = jobs.stream_daily_log_volume(spark, odd)
+    assert volume.agg(F.sum("changes")).first()[0] == t.job_changes_history.count()
