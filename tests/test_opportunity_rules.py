@@ -1,5 +1,7 @@
 """Hand-built cases for the opportunity model: each pins one rule."""
 
+# Accounts, companies, people, links and ids below are made up for the tests.
+
 import datetime as dt
 
 import pytest
