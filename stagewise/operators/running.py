@@ -76,7 +76,8 @@ def bucketed_row_number(df: DataFrame, keys: Sequence[str], time_col: str,
 
 def bucketed_neighbour(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str],
                        carry: Sequence[str], out_col: str, direction: str = "previous",
-                       unit: str = "month", keys_not_null: bool = False) -> DataFrame:
+                       unit: str = "month", keys_not_null: bool = False,
+                       bucket_col: str | None = None) -> DataFrame:
     """Add ``out_col``: a struct of ``carry`` columns from the previous (or
     next) row of the same key in ``(time_col, *tiebreak)`` order, ascending
     with NULLs first; NULL for the key's first (or last) row.
@@ -86,7 +87,9 @@ def bucketed_neighbour(df: DataFrame, keys: Sequence[str], time_col: str, tiebre
     a bucket's first (or last) row takes the last (or first) row of the
     nearest non-empty earlier (or later) bucket, found by a window over one
     summary row per bucket. A key with very many rows is spread over as many
-    tasks as it has buckets.
+    tasks as it has buckets. ``bucket_col`` keeps the bucket in the output,
+    so a following operator keyed on (key, bucket, ...) can reuse the
+    partitioning instead of shuffling again.
     """
     if direction not in ("previous", "next"):
         raise ValueError(direction)
@@ -114,6 +117,7 @@ def bucketed_neighbour(df: DataFrame, keys: Sequence[str], time_col: str, tiebre
         term = (F.col(k) == F.col(f"__nb_{k}")) if keys_not_null else F.col(k).eqNullSafe(F.col(f"__nb_{k}"))
         cond = term if cond is None else (cond & term)
     joined = staged.join(summary, cond, "inner")
-    return joined.select(*[F.col(c) for c in df.columns],
+    extra = [F.col(b).alias(bucket_col)] if bucket_col else []
+    return joined.select(*[F.col(c) for c in df.columns], *extra,
                          F.when(F.col("__nb_within").isNotNull(), F.col("__nb_within"))
                          .otherwise(F.col("__nb_across")).alias(out_col))

@@ -39,9 +39,12 @@ def stage_transitions(history: DataFrame, key: str = "opportunityid", time_col:
     """
     rows = history.select(F.col(key).alias("opportunityid"), F.col(time_col).alias("modified_date"),
                           F.col(stage).alias("tostage"))
-    paired = bucketed_neighbour(rows, ["opportunityid"], "modified_date", ["tostage"], ["tostage"], "__prev")
-    return paired.select("opportunityid", "modified_date", F.col("__prev.tostage").alias("fromstage"),
-                         "tostage").distinct()
+    paired = bucketed_neighbour(rows, ["opportunityid"], "modified_date", ["tostage"], ["tostage"], "__prev",
+                                bucket_col="__month")
+    # The month is a function of the time, so keeping it in the distinct key
+    # changes nothing but lets the distinct reuse the (id, month) partitioning.
+    return paired.select("opportunityid", "__month", "modified_date", F.col("__prev.tostage").alias("fromstage"),
+                         "tostage").distinct().drop("__month")
 
 
 def _stamp(cond: Column) -> Column:
