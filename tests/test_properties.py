@@ -51,3 +51,39 @@ def test_first_digit_run_matches_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in df.select("i", first_digit_run_id("t").alias("v")).collect()}
     assert got == {i: _python_first_digits(t) for i, t in enumerate(texts)}
+
+
+def test_milestones_on_generated_histories_match_reference_sql(spark):
+    """Histories with many tied times, NULL stages and exact repeats."""
+    import datetime as dt
+    import os
+    import random
+    import tempfile
+
+    import duckdb
+
+    from stagewise.operators.temporal import stage_milestones, stage_transitions
+    from stagewise.plans.oracles import reference_sql
+    from tests.compare import rows_of_pandas, spark_rows
+
+    rnd = random.Random(11)
+    stages = [None, "Discovery Call", "Resource Chosen", "Resource Choosen", "Engagement Agreement Signed",
+              "2 Week Trial Start", "Paying Customer", "Project Successfully Completed", "Lost", "Project Aborted"]
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for o in range(300):
+        for _ in range(rnd.randrange(1, 9)):
+            row = (f"OPP{o:04d}", base + dt.timedelta(days=rnd.randrange(6)), rnd.choice(stages))
+            rows.extend([row] * rnd.choice([1, 1, 1, 2, 3]))
+    rnd.shuffle(rows)
+    folder = tempfile.mkdtemp(prefix="histories-")
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["opportunity_history"])
+    df.coalesce(1).write.parquet(os.path.join(folder, "opportunity_history.parquet"))
+    hist = RawTables(spark, folder).opportunity_history
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW opportunity_history AS SELECT * FROM "
+                f"read_parquet('{folder}/opportunity_history.parquet/*.parquet')")
+    for name, got in (("stage_transitions", stage_transitions(hist)),
+                      ("stage_milestones", stage_milestones(stage_transitions(hist)))):
+        want = con.sql(reference_sql(name)).df()
+        assert spark_rows(got) == rows_of_pandas(want, got.columns), name
