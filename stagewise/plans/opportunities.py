@@ -2,15 +2,16 @@
 
 Stages, each a function of DataFrames:
 
-1. :func:`live_snapshot`      live opportunity rows, one earliest row per id
-2. :func:`labelled`           account labels, parsed link ids and source fields
-3. :func:`lifecycle`          stage milestones turned into backfilled dates
-4. :func:`account_context`    first trial per account and engagements active
-                              when each opportunity was created
-5. :func:`opportunity_core`   segments, flags, job and staff attributes,
-                              value, and the in-house / test exclusion
-6. :func:`opportunity_value`  the core plus the first interview on the job,
-                              read from the pair table
+1. :func:`live_snapshot`            live opportunity rows, one earliest row per id
+2. :func:`labelled`                 account labels, parsed link ids and source fields
+3. :func:`lifecycle`                stage milestones turned into backfilled dates
+4. :func:`account_first_dates`,
+   :func:`active_engagements`       first trial per account and engagements
+                                    active when each opportunity was created
+5. :func:`opportunity_core`         segments, flags, job and staff attributes,
+                                    value, and the in-house / test exclusion
+6. :func:`opportunity_value_table`  the core plus the first interview on the
+                                    job, read from the pair table
 
 Each ``(spark, root)`` function below reads the raw tables of a snapshot
 folder and returns one report or table.
