@@ -42,3 +42,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "matching_system_job_link__c" in plan  # the snapshot's tie-break reads every column
     plan = _plan(reports.approx_developers_per_job(spark, sf001))
     assert "ReadSchema: struct<job_id:bigint,developer_id:bigint>" in plan
+
+
+def test_pair_restriction_comes_before_aggregation(spark, sf001):
+    keys = spark.createDataFrame([(1, 2)], "job_id bigint, developer_id bigint")
+    t = RawTables(spark, sf001)
+    df = pairs.first_interview_events(t.job_changes_history, t.job_match, keys)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.splitlines()[0].startswith("Aggregate") and "LeftSemi" in plan
