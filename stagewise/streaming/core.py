@@ -1,7 +1,7 @@
 """Building blocks for the streaming jobs: a file-stream source under the
 declared schema, an exactly-once changelog sink, and the final view.
 
-Sink contract. Every micro-batch's output rows are written to
+Sink guarantee. Every micro-batch's output rows are written to
 ``{changelog}/batch_id=N`` with ``mode("overwrite")``. A batch that is
 replayed after a failure rewrites the same folder, so each batch lands
 exactly once even though ``foreachBatch`` itself is at-least-once. The
