@@ -576,6 +576,43 @@ def account_engagement_timeline(spark: SparkSession, root: str) -> DataFrame:
         "started", "ended", F.col("active").cast("bigint").alias("active_at_month_end"))
 
 
+def account_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Whether accounts come back: per account with a started engagement, the
+    number of engagements, how many completed, how many completed
+    engagements were followed by an engagement starting after the
+    completion, and the exact median whole days between consecutive
+    engagement starts (NULL with a single engagement).
+
+    Consecutive starts come from the bucketed previous-row lookup and the
+    median from a per-account histogram, so the account that owns many more
+    engagements than the rest is not gathered into one task.
+    """
+    from stagewise.operators.running import bucketed_neighbour
+    from stagewise.plans.reports import exact_lower_percentiles
+
+    life = build_lifecycle(RawTables(spark, root)).where(
+        F.col("accountid").isNotNull() & F.col("start_date").isNotNull())
+    starts = life.select("accountid", "opportunityid", "start_date", "complete_date")
+    per_account = starts.groupBy("accountid").agg(
+        F.count(F.lit(1)).alias("engagements"),
+        F.count("complete_date").alias("completed"),
+        F.min("start_date").alias("first_start"),
+        F.max("start_date").alias("last_start"),
+    )
+    followed = starts.join(per_account.select("accountid", "last_start"), "accountid").where(
+        F.col("last_start") > F.col("complete_date")).groupBy("accountid").agg(
+        F.count(F.lit(1)).alias("completed_then_new"))
+    paired = bucketed_neighbour(starts, ["accountid"], "start_date", ["opportunityid"], ["start_date"], "__prev",
+                                keys_not_null=True).where(F.col("__prev").isNotNull())
+    gaps = paired.select("accountid", elapsed_days("start_date", "__prev.start_date").alias("gap_days"))
+    median = exact_lower_percentiles(gaps, "accountid", "gap_days", {"p50_gap_days": 0.5}).select(
+        "accountid", F.col("p50_gap_days").cast("bigint").alias("p50_gap_days"))
+    return per_account.join(followed, "accountid", "left").join(median, "accountid", "left").select(
+        "accountid", "engagements", "completed",
+        F.coalesce(F.col("completed_then_new"), F.lit(0)).cast("bigint").alias("completed_then_new"),
+        "p50_gap_days", "first_start", "last_start")
+
+
 def client_type_report(spark: SparkSession, root: str) -> DataFrame:
     """New or existing client per live opportunity."""
     life = build_lifecycle(RawTables(spark, root))

@@ -186,3 +186,23 @@ def test_staff_opportunity_outcomes_counts(spark, sf001):
         assert len(g) == len(want)
         for name, w in want.iterrows():
             assert (g.loc[name].opportunities, g.loc[name].chosen, g.loc[name].lost) == (w.n, w.chosen, w.lost)
+
+
+def test_account_retention_matches_brute_force(spark, sf001):
+    from stagewise.plans import opportunities as opp
+    got = opp.account_retention(spark, sf001).toPandas().set_index("accountid")
+    life = opp.build_lifecycle(RawTables(spark, sf001)).where(
+        "accountid IS NOT NULL AND start_date IS NOT NULL").select(
+        "accountid", "opportunityid", "start_date", "complete_date").toPandas()
+    assert len(got) == life.accountid.nunique()
+    for acc, g in life.groupby("accountid"):
+        g = g.sort_values(["start_date", "opportunityid"])
+        r = got.loc[acc]
+        last = g.start_date.max()
+        assert r.engagements == len(g) and r.completed == g.complete_date.notna().sum()
+        assert r.completed_then_new == (g.complete_date.notna() & (g.complete_date < last)).sum()
+        gaps = np.sort(np.trunc((g.start_date.diff().dropna().dt.total_seconds() / 86400).values).astype(int))
+        if len(gaps) == 0:
+            assert pd.isna(r.p50_gap_days)
+        else:
+            assert r.p50_gap_days == gaps[int(np.ceil(0.5 * len(gaps))) - 1]
