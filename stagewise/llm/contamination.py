@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.llm.binding import bound
+from stagewise.llm.sizes import small_side
 from stagewise.session import materialize
 
 # Positions that count in a window of eight words; the others may differ.
@@ -21,8 +22,6 @@ SPAN = 1 + max(max(seed) for seed in SEEDS)
 # this long (all of it, if it is shorter).
 STRETCH_WORDS = 20
 LEAST_EQUAL = 0.75
-# The benchmark's seeds are broadcast up to this many rows (16 bytes each).
-MOST_BROADCAST_SEEDS = 2_000_000
 
 
 def words(text: Column) -> Column:
@@ -49,9 +48,7 @@ def seed_rows(texts: DataFrame, key: str) -> DataFrame:
 def places(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start): where an item would begin in a document that
     shares a seed with it. start is negative if the item's head is missing."""
-    known = materialize(seed_rows(benchmark, "item_id").distinct(), "benchmark-seeds")
-    if known.count() <= MOST_BROADCAST_SEEDS:
-        known = F.broadcast(known)
+    known = small_side(materialize(seed_rows(benchmark, "item_id").distinct(), "benchmark-seeds"))
     return seed_rows(documents, "doc_id").join(known.withColumnRenamed("place", "item_place"), "seed").select(
         "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct()
 

@@ -9,7 +9,7 @@
 4. Pairs whose registers, corrected for chance collisions, agree too rarely are
    left out; the rest are confirmed on their full sets.
 5. Confirmed links merge components. Buckets that still hold several components
-   get new pivots until two turns in a row link nothing more.
+   get new pivots until a turn links nothing more.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from stagewise.llm.sizes import small_side
 from stagewise.llm.words import WordHashes, byte_table, split_words
 from stagewise.session import materialize
 
@@ -34,7 +35,8 @@ MANTISSA_BITS = 10
 LEAST_PERCENT = 75
 # Five standard deviations below 75 % for 128 registers.
 LEAST_ESTIMATE = 0.55
-IDLE_TURNS = 2
+# Turns in which buckets are held against one common member, before stragglers are sought.
+STAR_TURNS = 2
 
 random = np.random.default_rng(20240229)
 MASKS = random.integers(0, 2**64, REGISTERS, np.uint64)[:, None]
@@ -122,55 +124,55 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return bands.join(shared, "bucket")
 
 
-def pivot_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Each member with two of its bucket's members, where their components differ.
+def pivot_pairs(members: DataFrame, labels: DataFrame, turn: int, stragglers: bool) -> DataFrame:
+    """Each member with one or two of its bucket's members, where their components differ.
 
-    The two come from components drawn anew each turn. So small buckets soon have
-    all their pairs, and in a large group of linked copies a straggler is drawn as
-    often as the rest together, and then held against every member."""
+    At first one member is drawn, the same in most buckets of a group, so a group
+    of copies becomes a star. For what is not linked then, two components are drawn
+    per bucket: a straggler comes up as often as all linked copies together, and is
+    held against every member of the bucket."""
     placed = members.join(labels, "id")
-    drawn = F.struct(F.xxhash64("component", "bucket", F.lit(turn)), F.xxhash64("id", F.lit(turn)), "id", "component")
-    pivots = placed.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last")).where(
-        "first.component != last.component or first.id != last.id")
-    return placed.join(pivots, "bucket").select(
-        "id", "component", F.explode(F.array("first", "last")).alias("pivot")).where(
+    order = [F.xxhash64("component", "bucket", F.lit(turn))] if stragglers else []
+    drawn = F.struct(*order, F.xxhash64("id", F.lit(turn)), "id", "component")
+    pivots = placed.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last"),
+                                          (F.min("component") < F.max("component")).alias("open"))
+    pivot = F.explode(F.array("first", "last")) if stragglers else F.col("first")
+    return placed.join(pivots.where("open"), "bucket").select("id", "component", pivot.alias("pivot")).where(
         "component != pivot.component").select(
         F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that are similar enough: by estimate first, then by full sets."""
+    """The pairs that are similar enough: by estimate first, then by full sets.
+
+    Pairs are written in between: the planner then knows how few they are and
+    brings them to the sets rather than the sets to them."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("registers").alias(f"registers_{name}"),
                                        F.col("n_shingles").alias(f"size_{name}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
+    likely = materialize(pairs, "pairs").join(side("a"), "a").join(side("b"), "b").where(
         F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * LEAST_PERCENT).where(
         estimated_similarity("registers_a", "registers_b", "size_a", "size_b") >= LEAST_ESTIMATE)
+    likely = materialize(likely.select("a", "b", "size_a", "size_b"), "likely-pairs")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     full = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    return likely.select("a", "b", "size_a", "size_b").join(full("a"), "a").join(full("b"), "b").where(
+    return likely.join(full("a"), "a").join(full("b"), "b").where(
         both * 100 >= (F.col("size_a") + F.col("size_b") - both) * LEAST_PERCENT).select("a", "b")
 
 
-def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+def merge_components(labels: DataFrame, links: DataFrame, turn: int) -> DataFrame:
     """Join the components that ``links`` connect.
 
-    Every component moves to the first of its neighbours (in an order drawn anew
-    each time, so long chains shrink by a share of their length)."""
-    turn = 0
+    Every component moves to the first of its neighbours, in the order in which
+    this turn's pivots were drawn: a star of copies falls into its pivot at once."""
+    rank = lambda name: F.struct(F.xxhash64(name, F.lit(turn)), F.col(name).alias("component"))
     while True:
-        turn += 1
         ends = links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b").where("from != to")
-        between = materialize(ends.select(
-            F.explode(F.array(F.struct("from", "to"), F.struct(F.col("to").alias("from"), F.col("from").alias("to")))
-                      ).alias("edge")).select("edge.*").distinct(), "component-edges")
-        if between.isEmpty():
+        both_ways = F.array(F.struct("from", "to"), F.struct(F.col("to").alias("from"), F.col("from").alias("to")))
+        moves = materialize(ends.select(F.inline(both_ways)).groupBy("from").agg(F.min(rank("to")).alias("best")).select(
+            F.col("from").alias("component"), F.least("best", rank("from")).component.alias("to")), "moves")
+        if moves.isEmpty():
             return labels
-        rank = lambda name: F.struct(F.xxhash64(name, F.lit(turn)), F.col(name).alias("component"))
-        moves = between.groupBy("from").agg(F.min(rank("to")).alias("best")).select(
-            F.col("from").alias("component"),
-            F.least("best", F.struct(F.xxhash64("from", F.lit(turn)), F.col("from").alias("component"))
-                    ).component.alias("to"))
-        labels = materialize(labels.join(moves, "component", "left").select(
+        labels = materialize(labels.join(small_side(moves), "component", "left").select(
             "id", F.coalesce("to", "component").alias("component")), "component-labels")
 
 
@@ -188,16 +190,18 @@ def components(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers")).withColumn("id", F.monotonically_increasing_id()), "classes")
     members = materialize(shared_buckets(classes), "shared-buckets")
-    found = classes.join(members.select("id").distinct(), "id", "left_semi")
-    wanted = documents.join(found.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
-    sets = materialize(full_sets(wanted).join(found.select("set_key", "id"), "set_key").dropDuplicates(["id"]
-                       ).select("id", "shingles"), "full-sets")
-    labels, turn, idle = sets.select("id", F.col("id").alias("component")), 0, 0
-    while idle < IDLE_TURNS:
-        links = materialize(confirmed(pivot_pairs(members, labels, turn), classes, sets), "links")
-        turn, idle = turn + 1, idle + 1 if links.isEmpty() else 0
-        if not idle:
-            labels = merge_components(labels, links)
+    found = materialize(classes.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
+    wanted = documents.join(small_side(found.select(F.col("first_doc").alias("doc_id"))), "doc_id", "left_semi")
+    sets = materialize(full_sets(wanted).join(small_side(found.select("set_key", "id")), "set_key").dropDuplicates(
+        ["id"]).select("id", "shingles"), "full-sets")
+    labels = materialize(found.select("id", F.col("id").alias("component")), "component-labels")
+    turn, linked = 0, True
+    while linked:
+        stragglers = turn >= STAR_TURNS
+        links = materialize(confirmed(pivot_pairs(members, labels, turn, stragglers), found, sets), "links")
+        if linked := not (stragglers and links.isEmpty()):
+            labels = merge_components(labels, links, turn)
+        turn += 1
     placed = classes.select("set_key", "id", "first_doc").join(labels, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     least = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -210,8 +214,8 @@ def components(documents: DataFrame) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without those that repeat an earlier id's text closely."""
-    repeats = components(documents).where("not kept").select("doc_id")
-    return documents.join(repeats, "doc_id", "left_anti").select(documents.columns)
+    repeats = materialize(components(documents).where("not kept").select("doc_id"), "repeats")
+    return documents.join(small_side(repeats), "doc_id", "left_anti").select(documents.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
