@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise import rules
-from stagewise.operators.running import bucketed_neighbour
 
 
 def status_changes(log: DataFrame, tables: Sequence[str], columns: Sequence[str],
@@ -33,18 +32,14 @@ def stage_transitions(history: DataFrame, key: str = "opportunityid", time_col:
     Each key's snapshots are ordered by time, then stage with NULL first; the
     from-stage is the previous snapshot's stage (NULL for the first). Exact
     repeats are removed after pairing, so a snapshot logged twice yields its
-    real transition plus one self-transition. The previous snapshot is found
-    per (key, month) with a cross-month hand-over, so one key with a very
-    long history does not land in a single task.
+    real transition plus one self-transition. An opportunity passes few stages,
+    so a plain window per key does: one shuffle, which the distinct reuses.
     """
     rows = history.select(F.col(key).alias("opportunityid"), F.col(time_col).alias("modified_date"),
                           F.col(stage).alias("tostage"))
-    paired = bucketed_neighbour(rows, ["opportunityid"], "modified_date", ["tostage"], ["tostage"], "__prev",
-                                bucket_col="__month")
-    # The month is a function of the time, so keeping it in the distinct key
-    # changes nothing but lets the distinct reuse the (id, month) partitioning.
-    return paired.select("opportunityid", "__month", "modified_date", F.col("__prev.tostage").alias("fromstage"),
-                         "tostage").distinct().drop("__month")
+    before = Window.partitionBy("opportunityid").orderBy("modified_date", F.col("tostage").asc_nulls_first())
+    return rows.select("opportunityid", "modified_date", F.lag("tostage").over(before).alias("fromstage"),
+                       "tostage").distinct()
 
 
 def _stamp(cond: Column) -> Column:

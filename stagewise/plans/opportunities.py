@@ -64,6 +64,12 @@ def clock(as_of: dt.datetime | str | None = None) -> Column:
 # ---------------------------------------------------------------------------
 
 
+def live_creation_dates(opportunity: DataFrame) -> DataFrame:
+    """Each live opportunity's id and creation date, without its other columns."""
+    return opportunity.where(F.col("isdeleted") == F.lit(False)).groupBy(F.col("id").alias("opportunityid")).agg(
+        F.min("createddate").alias("createddate"))
+
+
 def live_snapshot(opportunity: DataFrame) -> DataFrame:
     """Rows with ``isdeleted`` false; per id the earliest ``createddate``, ties
     broken by every other column ascending with NULLs first.
@@ -441,6 +447,7 @@ def opportunity_core(t: RawTables, as_of: Column, life: DataFrame | None = None)
     )
     out = j.select(
         *[c for c in CORE_COLUMNS if c != "client_category"],
+        F.col("client_category").alias("account_tier"),
         F.coalesce(F.col("customer_category"), F.col("client_category")).alias("client_category"),
         value.alias("value"),
         "job_created_date",
@@ -626,7 +633,7 @@ def client_type_report(spark: SparkSession, root: str) -> DataFrame:
 def chosen_within_14_days(spark: SparkSession, root: str) -> DataFrame:
     """Whether a developer was chosen within 14 days of creation."""
     t = RawTables(spark, root)
-    snap = live_snapshot(t.opportunity).select(F.col("id").alias("opportunityid"), "createddate")
+    snap = live_creation_dates(t.opportunity)
     ms = milestones(t.opportunity_history).select("opportunityid", F.col("chosen_first").alias("chosen_date"))
     j = snap.join(ms, "opportunityid", "left")
     return j.select(
@@ -665,10 +672,12 @@ def internal_exclusions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opportunity_valuation(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Estimated value per reported opportunity with the inputs that set it."""
+    """Estimated value per reported opportunity with what sets it: the job's own
+    value if it has one, else the rate of the region, account tier and establishment."""
     core = opportunity_core(RawTables(spark, root), clock(as_of))
-    return core.select("opportunityid", "job_id", "region_filled", "client_category", "is_established",
-                       "value")
+    jobs = RawTables(spark, root).jobs.select(F.col("id").alias("job_id"), "job_value")
+    return core.join(jobs, "job_id", "left").select(
+        "opportunityid", "job_id", "job_value", "region_filled", "account_tier", "is_established", "value")
 
 
 def value_by_segment(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from stagewise.functions.expressions import elapsed_days, first_digit_run_id, mo
 from stagewise.operators.relational import keep_live, union_tagged
 from stagewise.operators.running import bucketed_neighbour
 from stagewise.operators.temporal import stage_transitions
-from stagewise.plans.opportunities import live_snapshot, milestones
+from stagewise.plans.opportunities import live_creation_dates, live_snapshot, milestones
 from stagewise.sources.schemas import RAW_TABLE_NAMES
 from stagewise.sources.tables import RawTables, read_table
 
@@ -30,7 +30,7 @@ def monthly_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Live opportunities per creation month and how many reached chosen,
     trial and paying start (logged milestones, no exclusions)."""
     t = RawTables(spark, root)
-    snap = live_snapshot(t.opportunity).select(F.col("id").alias("opportunityid"), "createddate")
+    snap = live_creation_dates(t.opportunity)
     ms = milestones(t.opportunity_history).select("opportunityid", "chosen_first", "trial_first", "start_first")
     j = snap.join(ms, "opportunityid", "left")
     return j.groupBy(month_start("createddate").alias("creation_month")).agg(
@@ -124,7 +124,7 @@ def time_to_chosen_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and 90th percentile of whole days from creation to chosen,
     per creation quarter."""
     t = RawTables(spark, root)
-    snap = live_snapshot(t.opportunity).select(F.col("id").alias("opportunityid"), "createddate")
+    snap = live_creation_dates(t.opportunity)
     ms = milestones(t.opportunity_history).select("opportunityid", "chosen_first")
     days = snap.join(ms, "opportunityid", "inner").select(
         quarter_start("createddate").alias("creation_quarter"),
@@ -251,29 +251,19 @@ def request_to_opportunity_conversion(spark: SparkSession, root: str) -> DataFra
     return out.withColumn("rate", F.col("converted").cast("double") / F.col("pairs"))
 
 
-def approx_developers_per_job(spark: SparkSession, root: str, rsd: float = 0.01,
-                              exact_below: int = 1000) -> DataFrame:
+def approx_developers_per_job(spark: SparkSession, root: str, precision: int = 12) -> DataFrame:
     """Distinct developers proposed per job, approximately, with the exact
     proposal count.
 
-    Every job gets a HyperLogLog++ estimate (relative standard deviation
-    ``rsd``). A sketch's error is relative, so on a job with few developers a
-    single register collision is already several percent; jobs estimated
-    below ``exact_below`` are therefore counted exactly, as distinct (job,
-    developer) pairs reduced per job (a two-level aggregation, no value
-    collection). Large jobs, where exact counting would shuffle every pair,
-    keep the sketch.
+    Every job gets a HyperLogLog sketch of ``2 ** precision`` registers, which
+    lists its values while they are few and so is exact for small jobs. Sketches
+    merge before and after the shuffle; no pair is shuffled.
     """
-    m = RawTables(spark, root).job_match.where(F.col("developer_id").isNotNull()).select("job_id", "developer_id")
-    sketch = m.groupBy("job_id").agg(
-        F.approx_count_distinct("developer_id", rsd).alias("estimate"),
+    m = RawTables(spark, root).job_match.where(F.col("developer_id").isNotNull())
+    return m.groupBy("job_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("developer_id", precision)).alias("developers"),
         F.count(F.lit(1)).alias("proposals"),
     )
-    small = sketch.where(F.col("estimate") < exact_below).select("job_id")
-    exact = m.join(small, "job_id", "left_semi").distinct() \
-        .groupBy("job_id").agg(F.count(F.lit(1)).alias("exact"))
-    return sketch.join(exact, "job_id", "left").select(
-        "job_id", F.coalesce(F.col("exact"), F.col("estimate")).alias("developers"), "proposals")
 
 
 def approx_top_requested_companies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

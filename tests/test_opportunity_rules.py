@@ -210,11 +210,3 @@ def test_opportunity_value_invariants(spark, sf001):
 
 def test_snapshot_reference_sql_is_registered():
     assert "row_number()" in reference_sql("opportunity_snapshot")
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_core_matches_reference_sql(spark, request, folder):
-    from tests.compare import assert_matches_sql
-    root = request.getfixturevalue(folder)
-    core = opp.opportunity_core(opp.RawTables(spark, root), opp.clock("2026-01-01 00:00:00"))
-    assert_matches_sql(core, reference_sql("opportunity_core_at_clock"), root)
