@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, StringType, StructField, StructType
 
+from stagewise.session import materialize
+
 BAD, SILENT = 1, 0
 LABELLERS = ("repetition", "few_words", "top_word", "symbols", "odd_words", "capitals", "shouting",
              "word_length", "lines")
@@ -122,7 +124,7 @@ class QualityModel:
     scorer: LogisticRegressionModel | None
 
     def score(self, signs_column: str, documents: DataFrame) -> DataFrame:
-        """Add ``hashed`` features' probability of good as column ``score``."""
+        """Add the probability of good text as column ``score``."""
         if self.scorer is None:
             return documents.withColumn("score", F.lit(1.0))
         hashed = hashing().transform(documents.withColumn("terms", F.col(signs_column).terms))
@@ -149,9 +151,9 @@ def fit_quality(texts: DataFrame, training_rows: int = TRAINING_ROWS) -> Quality
         "votes array<tinyint>, good double")
     share = min(1.0, training_rows / int(counted["count"].sum()))
     sample = texts.sample(share, seed=7).select(text_signs("text").alias("signs")).select("signs.*")
-    labelled = sample.join(F.broadcast(posterior), "votes").select(
+    labelled = materialize(sample.join(F.broadcast(posterior), "votes").select(
         "terms", (F.col("good") > 0.5).cast("double").alias("label"),
-        F.abs(F.col("good") * 2 - 1).alias("weight"))
+        F.abs(F.col("good") * 2 - 1).alias("weight")), "training-sample")
     fitted = LogisticRegression(featuresCol="hashed", weightCol="weight", maxIter=30, regParam=1e-3,
                                 ).fit(hashing().transform(labelled))
     return QualityModel(accuracies, fitted)
