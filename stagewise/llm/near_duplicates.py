@@ -9,7 +9,7 @@
 4. Pairs whose registers, corrected for chance collisions, agree too rarely are
    left out; the rest are confirmed on their full sets.
 5. Confirmed links merge components. Buckets that still hold several components
-   get new pivots until a turn links nothing more.
+   get new pivots until a turn links nothing more. No pair is tried twice.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ MANTISSA_BITS = 10
 LEAST_PERCENT = 75
 # Five standard deviations below 75 % for 128 registers.
 LEAST_ESTIMATE = 0.55
-# Turns in which buckets are held against one common member, before stragglers are sought.
-STAR_TURNS = 2
+# The star of each group, its stragglers, and one more draw that may find nothing.
+LEAST_TURNS = 3
 
 random = np.random.default_rng(20240229)
 MASKS = random.integers(0, 2**64, REGISTERS, np.uint64)[:, None]
@@ -124,37 +124,55 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return bands.join(shared, "bucket")
 
 
-def pivot_pairs(members: DataFrame, labels: DataFrame, turn: int, stragglers: bool) -> DataFrame:
-    """Each member with one or two of its bucket's members, where their components differ.
+def with_room(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members that can have a near copy, with n_shingles and ``common``: how many of
+    their shingles any other candidate has.
 
-    At first one member is drawn, the same in most buckets of a group, so a group
-    of copies becomes a star. For what is not linked then, two components are drawn
-    per bucket: a straggler comes up as often as all linked copies together, and is
-    held against every member of the bucket."""
+    No intersection is larger than that, so a text with over a quarter of its own
+    shingles is linked with nothing, however often chance puts it in a group's buckets."""
+    single = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    own = single.groupBy("id").agg(F.count("*").alias("own"))
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    room = found.select("id", "n_shingles").join(own, "id", "left").select(
+        "id", "n_shingles", common.alias("common")).where(F.col("common") * 100 >= F.col("n_shingles") * LEAST_PERCENT)
+    return members.join(small_side(materialize(room, "room")), "id")
+
+
+def pivot_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Each member with one or two of its bucket's members, where their components
+    differ and the sizes leave room for enough common shingles.
+
+    First comes the member with the smallest share of own shingles. It is the same in most
+    buckets of a group and closest to all others, so a group of copies becomes a star.
+    For what is not linked then, two components are drawn per bucket: a
+    straggler comes up as often as all linked copies together."""
     placed = members.join(labels, "id")
-    order = [F.xxhash64("component", "bucket", F.lit(turn))] if stragglers else []
-    drawn = F.struct(*order, F.xxhash64("id", F.lit(turn)), "id", "component")
+    central = -F.col("common") / F.col("n_shingles")
+    order = [central] if turn == 0 else [F.xxhash64("component", "bucket", F.lit(turn)),
+                                         central if turn == 1 else F.xxhash64("id", F.lit(turn))]
+    drawn = F.struct(*[key.alias(f"order_{i}") for i, key in enumerate(order)],
+                     "id", "component", "n_shingles", "common")
     pivots = placed.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last"),
                                           (F.min("component") < F.max("component")).alias("open"))
-    pivot = F.explode(F.array("first", "last")) if stragglers else F.col("first")
-    return placed.join(pivots.where("open"), "bucket").select("id", "component", pivot.alias("pivot")).where(
-        "component != pivot.component").select(
+    pivot = F.explode(F.array("first", "last")) if turn else F.col("first")
+    room = F.least("common", "pivot.common") * (100 + LEAST_PERCENT) >= (
+        F.col("n_shingles") + F.col("pivot.n_shingles")) * LEAST_PERCENT
+    return placed.join(pivots.where("open").select("bucket", pivot.alias("pivot")), "bucket").where(
+        room & (F.col("component") != F.col("pivot.component"))).select(
         F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that are similar enough: by estimate first, then by full sets.
-
-    Pairs are written in between: the planner then knows how few they are and
-    brings them to the sets rather than the sets to them."""
+    """The pairs, a written table, that are similar enough: by estimate first, then by full sets."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("registers").alias(f"registers_{name}"),
                                        F.col("n_shingles").alias(f"size_{name}"))
-    likely = materialize(pairs, "pairs").join(side("a"), "a").join(side("b"), "b").where(
-        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * LEAST_PERCENT).where(
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
         estimated_similarity("registers_a", "registers_b", "size_a", "size_b") >= LEAST_ESTIMATE)
     likely = materialize(likely.select("a", "b", "size_a", "size_b"), "likely-pairs")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    full = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+    full = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{name}")).join(
+        small_side(likely.select(name).distinct()), name, "left_semi")
     return likely.join(full("a"), "a").join(full("b"), "b").where(
         both * 100 >= (F.col("size_a") + F.col("size_b") - both) * LEAST_PERCENT).select("a", "b")
 
@@ -195,11 +213,14 @@ def components(documents: DataFrame) -> DataFrame:
     sets = materialize(full_sets(wanted).join(small_side(found.select("set_key", "id")), "set_key").dropDuplicates(
         ["id"]).select("id", "shingles"), "full-sets")
     labels = materialize(found.select("id", F.col("id").alias("component")), "component-labels")
-    turn, linked = 0, True
-    while linked:
-        stragglers = turn >= STAR_TURNS
-        links = materialize(confirmed(pivot_pairs(members, labels, turn, stragglers), found, sets), "links")
-        if linked := not (stragglers and links.isEmpty()):
+    members = materialize(with_room(members, found, sets), "members")
+    tried, turn, linked = None, 0, True
+    while linked or turn < LEAST_TURNS:
+        pairs = pivot_pairs(members, labels, turn)
+        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        tried = tried.union(pairs) if tried else pairs
+        links = materialize(confirmed(pairs, found, sets), "links")
+        if linked := not links.isEmpty():
             labels = merge_components(labels, links, turn)
         turn += 1
     placed = classes.select("set_key", "id", "first_doc").join(labels, "id", "left").withColumn(
