@@ -12,15 +12,16 @@ column depends on them, so one ordered pass gives the converged result:
 
 Each stage is written under a base folder and read back by the next, so the
 core is computed once for both consumers and every stage starts from a short
-lineage. A stage's completion marker records the source snapshot and the
+lineage. A log records each finished stage with its run, input files and
 clock; a resumed run reuses the clock of the interrupted run, skips finished
-stages and rebuilds the rest, which leaves the tables exactly as one
+stages and builds the rest, which leaves the tables exactly as one
 uninterrupted run would.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from stagewise.plans import opportunities as opp
 from stagewise.plans import pairs
 from stagewise.plans.reports import exact_lower_percentiles
 from stagewise.session import scratch_path
-from stagewise.sources.curated import mark_done, publish, read_marker
+from stagewise.sources.curated import FINISHED_STAGES, add_entry, latest_run, publish
 from stagewise.sources.tables import RawTables
 
 STAGES = ("opportunity_core", "job_dev_pairs", "opportunity_value")
@@ -40,36 +41,34 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0).isoformat(sep=" ")
 
 
-def refresh_curated(t: RawTables, base: str, as_of: str | None = None, resume: bool = True,
+def refresh_curated(t: RawTables, base: str, as_of: str | None = None, resume: bool = False,
                     stop_after: str | None = None) -> dict:
-    """Build the curated tables under ``base``; return their paths and which
-    stages this call built.
+    """Build the curated tables in a new folder under ``base``; return their paths and
+    which stages this call built.
 
-    ``resume`` skips stages finished by an earlier call for the same source
-    snapshot and reuses that call's clock. ``stop_after`` ends the run after
-    the named stage (a planned partial run).
+    ``resume`` goes on with the last run over the same input files, under that run's
+    clock. If files have changed since, or ``as_of`` names another clock, all
+    stages are built anew. ``stop_after`` ends the run after the named stage.
     """
     spark = t.spark
-    run_key = t.root or "frames"
-    first = read_marker(spark, base, STAGES[0]) if resume else None
-    if first is not None and first["run_key"] == run_key:
-        as_of = first["as_of"]
-    as_of = as_of or _now()
+    base = base.rstrip("/")
+    inputs = t.fingerprint()
+    last = latest_run(spark, base, inputs) if resume else None
+    if last is None or as_of not in (None, last["as_of"]):
+        last = {"run": uuid.uuid4().hex, "as_of": as_of or _now(), "stages": {}}
+    run, as_of = last["run"], last["as_of"]
     clock = opp.clock(as_of)
-    paths = {s: f"{base.rstrip('/')}/{s}" for s in STAGES}
+    # Stages that this call builds get a folder of its own: a stopped one may have left files.
+    attempt = uuid.uuid4().hex
+    paths = {s: last["stages"].get(s, f"{base}/{run}/{attempt}/{s}") for s in STAGES}
     built: list[str] = []
-    rebuild_rest = not resume
 
     def stage(name, build):
-        nonlocal rebuild_rest
-        marker = read_marker(spark, base, name)
-        done = (marker is not None and marker["run_key"] == run_key and marker["as_of"] == as_of)
-        if done and not rebuild_rest:
+        if name in last["stages"]:
             return
-        build().write.mode("overwrite").parquet(paths[name])
-        mark_done(spark, base, name, run_key, as_of)
+        build().write.parquet(paths[name])
+        add_entry(spark, f"{base}/log", FINISHED_STAGES, run, inputs, as_of, name, paths[name])
         built.append(name)
-        rebuild_rest = True
 
     stage("opportunity_core", lambda: opp.opportunity_core(t, clock))
     if stop_after != "opportunity_core":
@@ -81,12 +80,12 @@ def refresh_curated(t: RawTables, base: str, as_of: str | None = None, resume: b
     return {"paths": paths, "built": built, "as_of": as_of}
 
 
-def table_summary(spark: SparkSession, paths: dict, built=()) -> DataFrame:
+def table_summary(spark: SparkSession, tables: dict, built=()) -> DataFrame:
     """One row per written table: its name, rows, columns and whether this
     run built it. Counting runs in Spark over the written files."""
     out = None
-    for name, path in paths.items():
-        df = spark.read.parquet(path)
+    for name, table in tables.items():
+        df = spark.read.parquet(table) if isinstance(table, str) else table
         row = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).cast("bigint").alias("columns"),
             F.lit(name in built).alias("built_by_this_run"))
@@ -131,18 +130,11 @@ def curated_refresh_restart(spark: SparkSession, root: str, as_of: str | None =
 def publish_curated(spark: SparkSession, root: str, as_of: str | None = None,
                     target: str | None = None) -> DataFrame:
     """Publish both models as replaceable tables under ``target`` (default: a
-    fresh folder under the checkpoint base), replace them once more as a
-    later refresh would, and report what readers see."""
-    t = RawTables(spark, root)
-    run = refresh_curated(t, scratch_path(spark, "curated"), as_of)
-    target = target or scratch_path(spark, "published")
-    published = {}
-    for name in ("job_dev_pairs", "opportunity_value"):
-        path = f"{target.rstrip('/')}/{name}"
-        staged = spark.read.parquet(run["paths"][name])
-        publish(staged, path)
-        publish(spark.read.parquet(run["paths"][name]), path)
-        published[name] = path
+    fresh folder under the checkpoint base) and report what readers see."""
+    run = refresh_curated(RawTables(spark, root), scratch_path(spark, "curated"), as_of)
+    target = (target or scratch_path(spark, "published")).rstrip("/")
+    published = {name: publish(spark.read.parquet(run["paths"][name]), f"{target}/{name}")
+                 for name in ("job_dev_pairs", "opportunity_value")}
     return table_summary(spark, published, tuple(published))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.sources.schemas import RAW_SCHEMAS
@@ -58,6 +59,7 @@ class RawTables:
     spark: SparkSession
     root: str
     _cache: dict = field(default_factory=dict, repr=False)
+    _given: dict = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_SCHEMAS:
@@ -69,6 +71,15 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def fingerprint(self) -> str:
+        """Equal for equal inputs: names, sizes and times of the snapshot's files, and the
+        plans of tables given as DataFrames. No file is opened."""
+        given = [f"{name}={df.semanticHash()}" for name, df in sorted(self._given.items())]
+        if self.root:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
+            given.append(str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]))
+        return " ".join([self.root, *given])
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict, root: str = "") -> "RawTables":
         """Tables given as DataFrames (for example a snapshot assembled by a
@@ -76,7 +87,7 @@ class RawTables:
         t = cls(spark, root)
         for name, df in frames.items():
             check_schema(name, df.schema, RAW_SCHEMAS[name])
-            t._cache[name] = df.select(*[f.name for f in RAW_SCHEMAS[name].fields])
+            t._cache[name] = t._given[name] = df.select(*[f.name for f in RAW_SCHEMAS[name].fields])
         return t
 
     def with_tables(self, **frames: DataFrame) -> "RawTables":
@@ -84,4 +95,5 @@ class RawTables:
         t = RawTables(self.spark, self.root)
         t._cache.update(self._cache)
         t._cache.update(frames)
+        t._given.update(self._given | frames)
         return t
