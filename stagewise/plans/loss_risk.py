@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stagewise import rules
 from stagewise.plans.opportunities import labelled, live_snapshot
+from stagewise.session import materialize
 from stagewise.sources.tables import RawTables
 
 CATEGORICAL = ["client_category", "region", "leadsource", "location", "creation_month_of_year"]
@@ -46,12 +47,13 @@ def loss_features(t: RawTables) -> DataFrame:
 
 
 def loss_pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL],
                             outputCols=[f"{c}__vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}__vec" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="is_lost", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def score_loss_risk(features: DataFrame, train_before: str = TRAIN_BEFORE) -> DataFrame:
@@ -66,4 +68,4 @@ def score_loss_risk(features: DataFrame, train_before: str = TRAIN_BEFORE) -> Da
 def loss_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Loss probability for every live opportunity created on or after the
     cutoff, from a model trained on those created before it."""
-    return score_loss_risk(loss_features(RawTables(spark, root)))
+    return score_loss_risk(materialize(loss_features(RawTables(spark, root)), "loss-features"))

@@ -82,14 +82,12 @@ def stage_counts_at_month_end(spark: SparkSession, root: str) -> DataFrame:
     minus = spans.where(F.col("__next").isNotNull()).select(
         "stage", F.col("__next").alias("m"), F.lit(-1).cast("bigint").alias("d"))
     deltas = plus.unionByName(minus).groupBy("stage", "m").agg(F.sum("d").alias("d"))
-    # The last history month bounds every open level: one scalar, read once.
-    last_month = h.agg(F.max("__m")).first()[0]
-    if last_month is None:
-        last_month = 0
+    # The last history month bounds every open level.
+    last_month = deltas.agg(F.max("m")).scalar()
     ws = Window.partitionBy("stage").orderBy("m")
     levels = deltas.withColumn("n", F.sum("d").over(ws.rowsBetween(Window.unboundedPreceding, 0))) \
         .withColumn("__until", F.lead("m").over(ws))
-    until = F.coalesce(F.col("__until") - 1, F.lit(int(last_month)))
+    until = F.coalesce(F.col("__until") - 1, last_month)
     expanded = levels.where(F.col("n") > 0).select(
         "stage", "n", F.explode(F.sequence(F.col("m"), until)).alias("m"))
     return expanded.select(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stagewise.session import materialize
 
@@ -24,14 +25,14 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows; none if the store was not written yet."""
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def merge_first_per_key(spark: SparkSession, path: str, batch: DataFrame, key: str, order: list[str],
@@ -42,12 +43,13 @@ def merge_first_per_key(spark: SparkSession, path: str, batch: DataFrame, key: s
     others = [c for c in batch.columns if c != key and c not in order]
     cols = [key, *order, *others]
     incoming = batch.select(*cols).withColumn(BUCKET, _bucket(key, buckets))
-    stored = read_store(spark, path)
-    if stored is not None:
-        touched = incoming.select(BUCKET).distinct()
-        incoming = incoming.unionByName(stored.select(*cols, BUCKET).join(touched, BUCKET, "left_semi"))
+    schema = incoming.schema
+    # At most ``buckets`` numbers; as literals they keep the scan to those folders.
+    touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+    stored = read_store(spark, path, schema).where(F.col(BUCKET).isin(touched))
+    incoming = incoming.unionByName(stored)
     merged = incoming.groupBy(BUCKET, key).agg(F.min(F.struct(*order, *others)).alias("r")).select(
         key, *[F.col(f"r.{c}").alias(c) for c in [*order, *others]], BUCKET)
-    merged = materialize(merged, "snapshot_merge")
+    merged = materialize(merged, "snapshot_merge").hint("rebalance", BUCKET)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path).drop(BUCKET)
+    return read_store(spark, path, schema).drop(BUCKET)
