@@ -21,8 +21,11 @@ SECRET = r"\b(?i:token|secret|password|passwd|api_?key) ?[=:] ?[\"']?(?=[A-Za-z_
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\d/-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD))
+# Fours of digits: a card of 16 or 19 digits, maybe with other numbers next to it or more cards.
+CARD_FOURS = (r"(?<![\d.])\d{4}(?:[ -]\d{4}){3}(?:[ -](?!\d{4}-\d\d-\d\d(?!\d))\d{4}(?!\d))*"
+              r"(?:[ -]\d{3}(?![ .-]?\d))?(?!\d)")
+CARD = r"(?<![\d.])(?:\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
+ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD_FOURS, CARD))
 # Characters trade places only with others of their own row.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
@@ -87,6 +90,25 @@ def card_pseudonym(value: Column, key: Column) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def card_length(value: Column, at: Column) -> Column:
+    """Characters of the valid card number in fours that begins after ``at``; 0 if none does."""
+    valid = lambda n: luhn_sum(F.regexp_replace(F.substr(value, at + 1, F.lit(n)), "[^0-9]", ""), 1) % 10 == 0
+    return F.when((at + 19 <= F.length(value)) & valid(19), 19).when(
+        (at + 23 == F.length(value)) & valid(23), 23).otherwise(0)
+
+
+def card_fours_pseudonym(value: Column, key: Column) -> Column:
+    """Every valid card number in a row of fours replaced, the numbers next to it kept."""
+
+    def add(done: Column, _: Column) -> Column:
+        at = F.length(done)
+        return bound(card_length(value, at), lambda n: F.concat(done, F.when(n > 0, F.concat(
+            card_pseudonym(F.substr(value, at + 1, n), key), F.substr(value, at + n + 1, F.lit(1)))).otherwise(
+            F.substr(value, at + 1, F.lit(5)))))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.length(value) / 5).cast("int")), F.lit(""), add)
+
+
 def address_pseudonym(value: Column, key: Column) -> Column:
     numbers = F.split(value, r"\.").cast("array<int>")
     return F.array_join(feistel(numbers, key, lambda half, once: bound(once, lambda digest: F.transform(
@@ -124,7 +146,9 @@ def kind_of(value: Column) -> Column:
             .when(whole(r"\d\d/\d\d/\d{4}"), "slash_date")
             .when(whole(r"\d\d\.\d\d\.\d{4}"), "dot_date")
             .when(whole(PHONE), "phone")
-            .when(whole(r"\d(?:[ -]?\d){12,18}"), F.when(luhn_sum(digits, 1) % 10 == 0, "card"))
+            .when(whole(CARD_FOURS), F.when(F.exists(
+                F.sequence(F.lit(0), F.length(value), F.lit(5)), lambda at: card_length(value, at) > 0), "card_fours"))
+            .when(whole(CARD), F.when(luhn_sum(digits, 1) % 10 == 0, "card"))
             .otherwise("secret"))
 
 
@@ -143,6 +167,7 @@ def pseudonym(value: Column, key: Column) -> Column:
     return bound(kind_of(value), lambda kind: F.coalesce(
         F.when(kind.isin("email", "phone", "secret"), bound(kept_prefix(value, kind), lambda n: inner(kind, n)))
         .when(kind == "card", card_pseudonym(value, key))
+        .when(kind == "card_fours", card_fours_pseudonym(value, key))
         .when(kind == "address", address_pseudonym(value, key))
         .when(kind == "iso_date", date_pseudonym(value, "yyyy-MM-dd", key))
         .when(kind == "slash_date", F.coalesce(date_pseudonym(value, "dd/MM/yyyy", key),

@@ -154,6 +154,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(int(n) < 256 for n in new[2].split("."))
 
 
+def test_card_numbers_are_found_next_to_other_numbers(spark):
+    """The card numbers are made up for the test."""
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782-822463-10005", "3056 930902 5904"]
+    around = ["{} 12/26", "{} 123", "12 {}", "12-{} 1226", "{} 2020-02-30", "7 {} 12 345"]
+    texts = [a.format(c) for c in cards for a in around] + ["2024 4111 1111 1111 1111 5500 0000 0000 0004 123"]
+    rows = pseudonyms.with_pseudonyms(table(spark, list(enumerate(texts))), "key").collect()
+    new = {r.row.doc_id: r.text for r in rows}
+    for i, text in enumerate(texts[:-1]):
+        before, after = around[i % len(around)].split("{}")
+        assert new[i].startswith(before) and new[i].endswith(after) and len(new[i]) == len(text)
+        assert cards[i // len(around)] not in new[i]
+    assert re.fullmatch(r"2024( \d{4}){8} 123", new[len(texts) - 1])
+    assert "1111 1111" not in new[len(texts) - 1] and "0000 0000" not in new[len(texts) - 1]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = spark.range(0, 73_049, 7).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col(
         "id").cast("int")), "yyyy-MM-dd").alias("day"))
