@@ -26,6 +26,8 @@ from stagewise.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT_ID = 0
+# Written out in a text, this is one token of the vocabulary.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES_PER_GROUP = 20_000
 PASSES = 4
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -44,7 +46,7 @@ def tokenizer(folder: str | None) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(RANK_FILE, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=SPECIAL_TOKENS)
 
 
 def cut(ids: np.ndarray, most: int) -> list[tuple[int, np.ndarray]]:
@@ -64,7 +66,7 @@ def document_pieces(documents: DataFrame, most: int = SEQUENCE_TOKENS,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encode(text or "", disallowed_special=()), END_OF_TEXT_ID).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), END_OF_TEXT_ID).astype("<u4")
                 rows += [(doc_id, number, start, len(part), zlib.crc32(part.tobytes()))
                          for number, (start, part) in enumerate(cut(ids, most))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]

@@ -186,7 +186,8 @@ def test_packing_is_gapless_and_reads_back(spark):
     tokenizers = pytest.importorskip("tokenizers")
     import os
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [(i, prose(i, 1 + i * 37 % 3000)) for i in range(150)] + [(1000, None), (1001, "a  b\n\n c 12,5")]
+    texts = [(i, prose(i, 1 + i * 37 % 3000)) for i in range(150)] + [(1000, None), (1001, "a  b\n\n c 12,5"),
+                                                                     (1002, "It ends with <|endoftext|> here.<|endoftext|>")]
     pieces = packing.pack_documents(table(spark, texts)).toPandas()
     for doc_id, text in texts:
         ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
