@@ -3,7 +3,7 @@
 Every text node has a path of tags from the root. Text length and punctuation
 are summed per path and divided by the path's nodes, smoothed over neighbouring
 paths, fused into one score and held against a threshold. The paths that pass
-mark the content; the smallest element that holds them is the article, so its
+mark the content; the smallest element that holds them all is the main text, so its
 short lines and headings stay, while menus, adverts and the like go.
 """
 
@@ -21,15 +21,24 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 UNREAD = set("head script style noscript template svg math iframe object canvas audio video "
-             "nav header footer aside form button select textarea dialog menu".split())
+             "nav button select textarea menu".split())
+# Elements that hold none unless they are wrapped around the page's content.
+ASIDE = set("header footer aside form dialog".split())
+ARTICLE = {"article", "main"}
+# How much more the text on a path with an <article> or <main> counts.
+ARTICLE_BONUS = 2
+IN_HEAD = set("title base link meta script style noscript template".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
              "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-# Words in class, id or role that name page furniture.
+# Names in class, id or role that mean page furniture: such a word, alone or with words
+# that only say where or what kind of box it is.
+PLACE = (r"(?:site|page|main|top|bottom|left|right|global|primary|secondary|post|article|list|box|bar|block|area|"
+         r"section|container|wrapper|inner|links?|items?|buttons?|form|text|\d+)")
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|masthead|"
+    rf"(?<!\S)(?:{PLACE}[_-]+)*(?:(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|masthead|"
     r"footer|sidebar|aside|widget|cookies?|consent|notice|gdpr|popup|modal|overlay|comments?|replies|"
     r"disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|pagination|"
-    r"complementary|contentinfo|navigation|search)(?:$|[\s_-])", re.IGNORECASE)
+    rf"complementary|contentinfo|navigation|search)(?:[_-]+{PLACE})*(?:[_-]+|(?!\S)))+(?!\S)", re.IGNORECASE)
 # An open element of the left kind ends where one of the right kind begins.
 ENDED_BY = {
     "p": set("p div ul ol dl table section article aside header footer nav main h1 h2 h3 h4 h5 h6 pre "
@@ -37,22 +46,26 @@ ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"}, "option": {"option", "optgroup"},
 }
+# Parts of a text: the main text is at least the element around one.
+PARTS = set("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd".split())
 MARKS = re.compile(r"[.,;:!?…。，]")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "path", "unread")
+    __slots__ = ("tag", "parent", "depth", "path", "unread", "furniture", "size")
 
     def __init__(self, tag: str, parent: Element | None, named: str = ""):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.path = f"{parent.path}/{tag}" if parent else tag
-        self.unread = bool(parent and parent.unread) or tag in UNREAD or bool(
+        self.furniture = tag in ASIDE or bool(
             named and tag not in ("html", "body", "main", "article") and FURNITURE.search(named))
+        self.unread = bool(parent and parent.unread) or tag in UNREAD or self.furniture and tag in INLINE
+        self.size = 0
 
 
 class Blocks(HTMLParser):
-    """The page's text as blocks: (element, text), unread parts left out."""
+    """The page's text as blocks: (element, text), unread parts left out, furniture not yet."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -66,6 +79,8 @@ class Blocks(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open.tag == "head" and tag not in IN_HEAD:
+            self.open = self.open.parent
         if tag in INLINE and tag in VOID:
             self.parts.append(" ")
             return
@@ -111,9 +126,37 @@ class Blocks(HTMLParser):
         self.parts.append(data)
 
 
+def outside_furniture(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """The blocks that no furniture holds. An element around the page's longest <article>
+    or <main>, or without one around most of its text, is a wrapper and no furniture."""
+    longest, whole = None, 0
+    for element, text in blocks:
+        whole += len(text)
+        at = element
+        while at:
+            at.size += len(text)
+            if at.tag in ARTICLE and (longest is None or at.size > longest.size):
+                longest = at
+            at = at.parent
+    wrappers = set()
+    at = longest
+    while at:
+        wrappers.add(at)
+        at = at.parent
+
+    def read(at: Element | None) -> bool:
+        while at:
+            if at.furniture and at not in wrappers and (longest or at.size * 2 <= whole):
+                return False
+            at = at.parent
+        return True
+
+    return [(element, text) for element, text in blocks if read(element)]
+
+
 def path_scores(blocks: list[tuple[Element, str]]) -> dict[str, float]:
     """Fused ratio of each tag path: characters per node times punctuation per
-    node, each smoothed over the path before and after it."""
+    node, each smoothed over the path before and after it, with a bonus in an article."""
     length: dict[str, list[int]] = {}
     for element, text in blocks:
         sums = length.setdefault(element.path, [0, 0, 0])
@@ -128,30 +171,26 @@ def path_scores(blocks: list[tuple[Element, str]]) -> dict[str, float]:
 
     text = smooth([s[1] / s[0] for s in nodes])
     marks = smooth([s[2] / s[0] for s in nodes])
-    return {path: t * (1 + m) for path, t, m in zip(length, text, marks, strict=True)}
+    return {path: t * (1 + m) * (1 if ARTICLE.isdisjoint(path.split("/")) else ARTICLE_BONUS)
+            for path, t, m in zip(length, text, marks, strict=True)}
 
 
 def article_of(blocks: list[tuple[Element, str]]) -> Element:
     """The smallest element that holds all blocks on paths over the threshold
-    (the deviation of the scores, at most their mean), or the <article>
-    around the longest of them."""
+    (the deviation of the scores, at most their mean)."""
     scores = path_scores(blocks)
     least = min(mean(scores.values()), pstdev(scores.values()))
-    content = [(element, text) for element, text in blocks if scores[element.path] >= least]
-    longest, _ = max(content, key=lambda one: len(one[1]))
-    at = longest
-    while at:
-        if at.tag in ("article", "main"):
-            return at
-        at = at.parent
-    common = longest
-    for element, _ in content:
+    content = [element for element, _ in blocks if scores[element.path] >= least]
+    common = content[0]
+    for element in content:
         while common.depth > element.depth:
             common = common.parent
         while element.depth > common.depth:
             element = element.parent
         while common is not element:
             common, element = common.parent, element.parent
+    while common.tag in PARTS:
+        common = common.parent
     return common
 
 
@@ -167,10 +206,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    if not parser.blocks:
+    blocks = outside_furniture(parser.blocks)
+    if not blocks:
         return ""
-    root = article_of(parser.blocks)
-    return "\n".join(text for element, text in parser.blocks if within(element, root))
+    root = article_of(blocks)
+    return "\n".join(text for element, text in blocks if within(element, root))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

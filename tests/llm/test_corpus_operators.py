@@ -121,6 +121,18 @@ def test_main_text_leaves_out_furniture():
     assert main_text.main_text(None) == main_text.main_text("<nav>Home</nav>") == ""
 
 
+def test_main_text_keeps_all_parts_and_wrapped_articles():
+    parts = [f"{prose(i)} {prose(i + 50)}" for i in range(3)]
+    articles = "".join(f"<article><p>{part}</p></article>" for part in parts)
+    menu = "<nav>Home</nav><div class='site-footer'>End</div>"
+    assert main_text.main_text(f"<body>{menu}<div>{articles}</div></body>") == "\n".join(parts)
+    article = f"<article><p>{parts[0]}</p></article>"
+    for page in (f"<html><head><title>T</title><body>{article}", f"<head><meta charset='utf-8'>{article}",
+                 f"<body><div class='content has-sidebar'>{article}</div>", f"<body><form>{menu}{article}</form>",
+                 f"<body><div class='sidebar'>{article}</div>", f"<body><form>{menu}<div><p>{parts[0]}</p></div></form>"):
+        assert main_text.main_text(page) == parts[0]
+
+
 # Benchmark contamination
 
 
