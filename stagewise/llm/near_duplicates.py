@@ -10,6 +10,8 @@
    left out; the rest are confirmed on their full sets.
 5. Confirmed links merge components. Buckets that still hold several components
    get new pivots until a turn links nothing more. No pair is tried twice.
+6. What pivots missed is found by an exact join on rare shingles: every pair of
+   different components that can be similar enough is tried.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ LEAST_PERCENT = 75
 LEAST_ESTIMATE = 0.55
 # The star of each group, its stragglers, and one more draw that may find nothing.
 LEAST_TURNS = 3
+# Texts with the same shingle that one task holds against each other.
+BLOCK_TEXTS = 500
 
 random = np.random.default_rng(20240229)
 MASKS = random.integers(0, 2**64, REGISTERS, np.uint64)[:, None]
@@ -177,6 +181,47 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFram
         both * 100 >= (F.col("size_a") + F.col("size_b") - both) * LEAST_PERCENT).select("a", "b")
 
 
+def open_texts(texts: DataFrame) -> DataFrame:
+    """The texts that can still be linked with another component, each with its shingles
+    that another component has too, the rarest first.
+
+    ``texts`` has id, component, n_shingles and shingles. Dropped texts leave fewer
+    shingles in common, so this is repeated until all that are left have enough."""
+    before, count = None, texts.count()
+    while count != before:
+        spread = materialize(texts.select("component", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+            F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where(
+            "least < most").select("shingle", "n"), "spread-shingles")
+        rows = texts.select("id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+        ranked = rows.join(small_side(spread), "shingle").groupBy("id", "component", "n_shingles").agg(
+            F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+        texts = materialize(ranked.where(F.size("ranked") * 100 >= F.col("n_shingles") * LEAST_PERCENT).withColumn(
+            "shingles", F.col("ranked.shingle")), "open-texts")
+        before, count = count, texts.count()
+    return texts
+
+
+def remaining_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs of different components that can be similar enough, from ``open_texts``.
+
+    Two similar texts have at least 75 % of either's shingles in common. So the rarest
+    one they share has that many behind it in both, and only shingles with enough behind
+    them are joined. The texts of a frequent shingle are split into blocks, and each
+    two blocks meet in a task of their own."""
+    behind = F.size("ranked") - F.col("place")
+    rare = texts.select("id", "component", "n_shingles", "ranked", F.posexplode("ranked").alias("place", "one")).where(
+        behind * 100 >= F.col("n_shingles") * LEAST_PERCENT).select(
+        "id", "component", "n_shingles", behind.alias("behind"), "one.shingle",
+        F.ceil(F.col("one.n") / BLOCK_TEXTS).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    side = lambda name, first, second: rare.select(
+        "shingle", own.alias(first), other.alias(second), F.struct("id", "component", "n_shingles", "behind").alias(name))
+    a, b = F.col("a"), F.col("b")
+    return side("a", "block_a", "block_b").join(side("b", "block_b", "block_a"), ["shingle", "block_a", "block_b"]).where(
+        (a.id < b.id) & (a.component != b.component) & (F.least(a.behind, b.behind) * (100 + LEAST_PERCENT) >= (
+            a.n_shingles + b.n_shingles) * LEAST_PERCENT)).select(a.id.alias("a"), b.id.alias("b")).distinct()
+
+
 def merge_components(labels: DataFrame, links: DataFrame, turn: int) -> DataFrame:
     """Join the components that ``links`` connect.
 
@@ -223,6 +268,10 @@ def components(documents: DataFrame) -> DataFrame:
         if linked := not links.isEmpty():
             labels = merge_components(labels, links, turn)
         turn += 1
+    texts = sets.join(small_side(materialize(members.select("id", "n_shingles").distinct().join(
+        labels, "id"), "roomy-texts")), "id")
+    pairs = materialize(remaining_pairs(open_texts(texts)).join(tried, ["a", "b"], "left_anti"), "pairs")
+    labels = merge_components(labels, materialize(confirmed(pairs, found, sets), "links"), turn)
     placed = classes.select("set_key", "id", "first_doc").join(labels, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     least = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -259,7 +259,13 @@ def test_nearest_vectors_match_brute_force(spark):
 # Near duplicates
 
 
-def test_components_match_brute_force(spark):
+@pytest.mark.parametrize("pivots", [True, False])
+def test_components_match_brute_force(spark, monkeypatch, pivots):
+    """Also where pivots come upon none of the links."""
+    if not pivots:
+        drawn = near_duplicates.pivot_pairs
+        monkeypatch.setattr(near_duplicates, "pivot_pairs", lambda *args: drawn(*args).limit(0))
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 2, raising=False)
     rng = random.Random(11)
     texts = []
     for i in range(240):
