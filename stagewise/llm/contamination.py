@@ -77,7 +77,8 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = bound(words(F.col("row.text")), lambda split: F.transform("places", lambda p: F.struct(
         p["item_id"].alias("item_id"), p["start"].cast("long").alias("start"),
         best_stretch(split, p["item"], p["start"]).alias("equal"))))
-    return rows.join(found, "doc_id", "left").select("row", F.when(
+    # Documents without an id share their places; each is compared by its own words.
+    return rows.join(found, rows["doc_id"].eqNullSafe(found["doc_id"]), "left").select("row", F.when(
         F.col("places").isNotNull(), F.filter(compared, lambda p: p["equal"] >= LEAST_EQUAL)).alias("found"))
 
 

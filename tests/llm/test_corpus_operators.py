@@ -142,9 +142,10 @@ def test_passages_are_found_despite_changed_words(spark):
     changed = prose(100, 30).split()
     for place in (4, 13, 22):
         changed[place] = "other"
-    texts = [(1, f"{prose(1)} {' '.join(changed).upper()} {prose(2)}"), (2, prose(101, 15)), (3, prose(3)), (4, None)]
+    texts = [(1, f"{prose(1)} {' '.join(changed).upper()} {prose(2)}"), (2, prose(101, 15)), (3, prose(3)), (4, None),
+             (None, prose(101, 15))]
     found = contamination.overlaps(table(spark, texts), items).select("row.doc_id", "found.item_id").collect()
-    assert {r.doc_id: r.item_id or [] for r in found} == {1: [1], 2: [2], 3: [], 4: []}
+    assert {r.doc_id: r.item_id or [] for r in found} == {1: [1], 2: [2], 3: [], 4: [], None: [2]}
     assert {r.doc_id for r in contamination.drop_contaminated(table(spark, texts), items).collect()} == {3, 4}
 
 
