@@ -34,8 +34,7 @@ ENDS = b".,;:!?\n\v\f\r"
 TABLE = bytes(END[0] if code in ENDS else byte for code, byte in enumerate(byte_table(lambda c: c != "\t")))
 END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
 # Text that one task works on at a time.
-SLICE_BYTES = 8 << 20
-WORDS_KEPT = 200_000
+SLICE_BYTES = 2 << 20
 # Pairs are told apart by 40 bits in the first pass; the filter has 2^27 bits, 16 MB.
 PAIR_BITS, FILTER_BITS = 40, 27
 BITMAP_BITS = 32_768
@@ -79,7 +78,7 @@ def words_and_pairs(texts: DataFrame) -> DataFrame:
     """word, key, n: counts of words (with their hash as key) and of pairs (without a word)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes(WORDS_KEPT)
+        known = WordHashes()
         for _, words in sliced_words(batches):
             hashes = known.of(words)
             distinct, first, times = np.unique(hashes, return_index=True, return_counts=True)
@@ -108,7 +107,7 @@ def longest_windows(texts: DataFrame, frequent_pairs: Broadcast) -> DataFrame:
     """lang, the hashes of a word and of up to three that follow it (else 0), and n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes(WORDS_KEPT)
+        known = WordHashes()
         for language, words in sliced_words(batches):
             hashes = known.of(words)
             keys, going_on = pair_keys(hashes)

@@ -27,7 +27,7 @@ def split_words(text: str | None, table: bytes) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hash of each word seen, forgotten when it holds too many."""
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 200_000):
         super().__init__()
         self.most = most
 
