@@ -41,6 +41,9 @@ LEAST_ESTIMATE = 0.55
 LEAST_TURNS = 3
 # Texts with the same shingle that one task holds against each other.
 BLOCK_TEXTS = 500
+# Texts whose full sets a task holds at once.
+TEXTS_AT_A_TIME = 500
+ROW = "__row"
 
 random = np.random.default_rng(20240229)
 MASKS = random.integers(0, 2**64, REGISTERS, np.uint64)[:, None]
@@ -74,17 +77,22 @@ def registers(shingles: np.ndarray) -> bytes:
     return (((64 - exponent).astype(np.uint16) << MANTISSA_BITS) | mantissa).tobytes()
 
 
+def set_key(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def signatures(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets only) and registers."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(text, hashes) for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "registers": [registers(s) if len(s) else None for s in sets]})
+            signed = []
+            for text in batch["text"]:
+                shingles = shingle_set(text, hashes)
+                signed.append((len(shingles), set_key(shingles), registers(shingles)) if len(shingles) else (0, None, None))
+            yield pd.DataFrame(signed, columns=["n_shingles", "set_key", "registers"]).assign(
+                doc_id=batch["doc_id"].to_numpy())[["doc_id", "n_shingles", "set_key", "registers"]]
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         sign, "doc_id long, n_shingles long, set_key binary, registers binary")
@@ -96,9 +104,9 @@ def full_sets(documents: DataFrame) -> DataFrame:
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(text, hashes) for text in batch["text"]]
-            yield pd.DataFrame({"set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                                "shingles": [s.view(np.int64) for s in sets]})
+            for start in range(0, len(batch), TEXTS_AT_A_TIME):
+                sets = [shingle_set(text, hashes) for text in batch["text"][start:start + TEXTS_AT_A_TIME]]
+                yield pd.DataFrame({"set_key": [set_key(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
     return documents.select("text").mapInPandas(shingle, "set_key binary, shingles array<long>")
 
@@ -283,9 +291,20 @@ def components(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without those that repeat an earlier id's text closely."""
-    repeats = materialize(components(documents).where("not kept").select("doc_id"), "repeats")
-    return documents.join(small_side(repeats), "doc_id", "left_anti").select(documents.columns)
+    """One document of each group of near copies, with its columns unchanged: the one with the
+    smallest doc_id, and of rows that share it the first.
+
+    Groups are found among rows, so of exactly repeated rows one stays, and different texts
+    stay even if they share an id. Rows without an id come last in their group."""
+    numbered = materialize(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    groups = materialize(components(numbered.select(F.col(ROW).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(ROW), "component_id").where("component_id is not null"), "near-copies")
+    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = groups.join(several, "component_id").join(numbered.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    repeats = materialize(members.join(members.groupBy("component_id").agg(first.alias("first")), "component_id").where(
+        F.col(ROW) != F.col("first")).select(ROW), "repeats")
+    return numbered.join(small_side(repeats), ROW, "left_anti").select(documents.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

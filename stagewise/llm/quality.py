@@ -32,6 +32,8 @@ LABELLERS = ("repetition", "few_words", "top_word", "symbols", "odd_words", "cap
 TRAINING_ROWS = 20_000
 HASHED_FEATURES = 1 << 12
 ROUNDS = 100
+# Words whose shape a task remembers.
+SHAPES_KEPT = 200_000
 SIGNS = StructType([StructField("votes", ArrayType(ByteType())), StructField("terms", ArrayType(StringType()))])
 # One character per kind: letters keep their case, digits and marks are kinds of their own.
 PUNCTUATION = set(".,;:'\"!?()-")
@@ -53,7 +55,7 @@ class Shapes(dict):
     """Shape of each word seen, forgotten when it holds too many."""
 
     def __missing__(self, word: str) -> str:
-        if len(self) >= 1_000_000:
+        if len(self) >= SHAPES_KEPT:
             self.clear()
         value = self[word] = shape(word)
         return value

@@ -287,3 +287,11 @@ def test_components_match_brute_force(spark, monkeypatch, pivots):
     got = near_duplicates.components(table(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(sets[i]), label[i], label[i] == i) for i in sets}
+
+
+def test_one_row_of_each_group_stays(spark):
+    same, other, changed = prose(1, 80), prose(2, 80), prose(1, 80) + " more"
+    rows = [(5, same), (3, changed), (3, changed), (3, other), (None, same), (7, None), (8, ""), (None, prose(4))]
+    kept = near_duplicates.keep_one_of_each(table(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(
+        [(3, changed), (3, other), (7, None), (8, ""), (None, prose(4))], key=repr)
