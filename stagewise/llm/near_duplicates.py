@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from stagewise.llm.sizes import small_side
+from stagewise.llm.sizes import in_small_batches, small_side
 from stagewise.llm.words import WordHashes, byte_table, split_words
 from stagewise.session import materialize
 
@@ -256,7 +256,7 @@ def components(documents: DataFrame) -> DataFrame:
     rows without an id, which keep a null component and count as kept. Repeated
     rows share a component. Other columns are not read.
     """
-    signed = materialize(signatures(documents), "signatures")
+    signed = materialize(signatures(in_small_batches(documents)), "signatures")
     classes = materialize(signed.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers")).withColumn("id", F.monotonically_increasing_id()), "classes")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, StringType, StructField, StructType
 
+from stagewise.llm.sizes import in_small_batches
 from stagewise.session import materialize
 
 BAD, SILENT = 1, 0
@@ -163,7 +164,7 @@ def fit_quality(texts: DataFrame, training_rows: int = TRAINING_ROWS) -> Quality
 
 def scored(documents: DataFrame) -> DataFrame:
     """Columns ``row`` (the whole input row), ``signs`` and ``score``."""
-    model = fit_quality(documents.select("text"))
+    model = fit_quality(in_small_batches(documents).select("text"))
     return model.score("signs", documents.select(
         F.struct("*").alias("row"), text_signs("text").alias("signs")))
 

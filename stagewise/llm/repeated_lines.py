@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewise.llm.sizes import in_small_batches
 from stagewise.llm.words import byte_table
 from stagewise.session import materialize
 from stagewise.sources.curated import publish, read_published
@@ -167,7 +168,7 @@ def document_lines(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(
                 list(found.values()), pa.int64())], ["line", "n"])
 
-    return documents.select(F.col("text").cast("binary")).mapInArrow(count, "line binary, n long")
+    return in_small_batches(documents).select(F.col("text").cast("binary")).mapInArrow(count, "line binary, n long")
 
 
 def shard(line: str = "line") -> Column:

@@ -1,4 +1,4 @@
-"""Broadcasting a side of a join after a look at its size."""
+"""Bounds on memory: what is broadcast, and what a Python task gets at a time."""
 
 from __future__ import annotations
 
@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 # Rows of a few numbers, so some tens of megabytes at most.
 MOST_BROADCAST_ROWS = 2_000_000
+BATCH_BYTES = "4m"
 
 
 def small_side(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
     """``table``, a written table of narrow rows, marked for broadcast if it has at
     most ``most`` rows. A larger one is joined by a shuffle as usual."""
     return F.broadcast(table) if table.count() <= most else table
+
+
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """``table``, after its session was set to hand Python tasks a few megabytes at a time.
+    By default a batch is 10,000 rows of up to 64 MB, which whole texts fill."""
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return table
