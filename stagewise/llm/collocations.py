@@ -5,7 +5,7 @@ Only these longest windows are counted. Spark's ROLLUP then sums them over their
 words, which gives the count of every shorter phrase without counting it apart.
 
 Windows end early where no phrase that matters can go on: a phrase is no more frequent
-than any pair of neighbours in it. A first pass counts the pairs, and a filter of fixed size
+than any word or pair of neighbours in it. A first pass counts these, and a filter of fixed size
 holds the frequent ones. If it takes a rare pair for a frequent one, a window stays longer
 than it needs to; no count changes.
 """
@@ -22,6 +22,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagewise.llm.sizes import in_small_batches
 from stagewise.llm.words import WordHashes, byte_table
 from stagewise.session import materialize
 
@@ -33,10 +34,12 @@ END = b"\xff"
 ENDS = b".,;:!?\n\v\f\r"
 TABLE = bytes(END[0] if code in ENDS else byte for code, byte in enumerate(byte_table(lambda c: c != "\t")))
 END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
-# Text that one task works on at a time.
-SLICE_BYTES = 2 << 20
+# Text that one task works on at a time, and windows it adds up before it hands them on.
+SLICE_BYTES = 4 << 20
+WINDOWS_HELD = 1_000_000
 # Pairs are told apart by 40 bits in the first pass; the filter has 2^27 bits, 16 MB.
 PAIR_BITS, FILTER_BITS = 40, 27
+FILTER_MASK = (1 << FILTER_BITS) - 1
 BITMAP_BITS = 32_768
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 PARTS = 64
@@ -92,40 +95,64 @@ def words_and_pairs(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, key long, n long")
 
 
-def pair_filter(pairs: DataFrame) -> Broadcast:
-    """A bit for each frequent pair, as bytes of a fixed number however many there are."""
-    bit = F.col("key") % (1 << FILTER_BITS) + 1
-    rows = pairs.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+def frequent_filter(common: DataFrame) -> Broadcast:
+    """A bit for each frequent word and pair, as bytes of a fixed number however many there are."""
+    bit = F.col("key").bitwiseAND(F.lit(FILTER_MASK)) + 1
+    rows = common.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     bitmap = np.zeros(((1 << FILTER_BITS) // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
     for row in rows:
         bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-    return pairs.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+    return common.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
 
 
-def longest_windows(texts: DataFrame, frequent_pairs: Broadcast) -> DataFrame:
+def in_filter(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys & FILTER_MASK
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def windows_of(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Four columns: a word and up to three that follow it, else 0. A rare word is 0 too."""
+    keys, going_on = pair_keys(hashes)
+    # The last word is always an END, so a window never runs past the slice.
+    going_on = np.append(going_on & in_filter(bitmap, keys), False)
+    lead, window = going_on, [np.where(in_filter(bitmap, hashes.view(np.int64)), hashes, np.uint64(0))]
+    for ahead in range(1, LONGEST):
+        window.append(np.where(lead, np.roll(hashes, -ahead), np.uint64(0)))
+        lead = lead & np.roll(going_on, -ahead)
+    return np.stack(window)[:, hashes != END_HASH]
+
+
+def added_up(windows: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows with their summed counts."""
+    mixed = np.zeros(windows.shape[1], np.uint64)
+    for column in windows:
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * SPREAD + column
+    order = np.argsort(mixed)
+    starts = np.flatnonzero(np.append(True, np.diff(mixed[order]) != 0)[:len(order)])
+    return windows[:, order[starts]], np.add.reduceat(times[order], starts) if len(starts) else times
+
+
+def longest_windows(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     """lang, the hashes of a word and of up to three that follow it (else 0), and n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known, held = WordHashes(), {}
+
+        def counted(language: str) -> pa.RecordBatch:
+            windows, times = held.pop(language)
+            return pa.RecordBatch.from_arrays([pa.array([language] * len(times), pa.string()), *[
+                pa.array(column.view(np.int64)) for column in windows], pa.array(times)], ["lang", *WORD_COLUMNS, "n"])
+
         for language, words in sliced_words(batches):
-            hashes = known.of(words)
-            keys, going_on = pair_keys(hashes)
-            bit = keys % (1 << FILTER_BITS)
-            going_on &= (frequent_pairs.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-            # The last word is always an END, so a window never runs past the slice.
-            going_on = np.append(going_on, False)
-            lead, window, mixed = going_on, [hashes], hashes
-            for ahead in range(1, LONGEST):
-                window.append(np.where(lead, np.roll(hashes, -ahead), np.uint64(0)))
-                mixed = (mixed ^ (mixed >> np.uint64(31))) * SPREAD + window[-1]
-                lead = lead & np.roll(going_on, -ahead)
-            real = np.flatnonzero(hashes != END_HASH)
-            _, first, times = np.unique(mixed[real], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([language] * len(first), pa.string()),
-                *[pa.array(column[real[first]].view(np.int64)) for column in window], pa.array(times)],
-                ["lang", *WORD_COLUMNS, "n"])
+            windows = windows_of(known.of(words), frequent.value)
+            new = added_up(windows, np.ones(windows.shape[1], np.int64))
+            held[language] = added_up(*(np.concatenate(both, axis=-1) for both in zip(held[language], new))
+                                      ) if language in held else new
+            if sum(len(times) for _, times in held.values()) > WINDOWS_HELD:
+                yield counted(max(held, key=lambda name: len(held[name][1])))
+        for language in list(held):
+            yield counted(language)
 
     return texts.mapInArrow(count, "lang string, " + ", ".join(f"{c} long" for c in WORD_COLUMNS) + ", n long")
 
@@ -184,12 +211,12 @@ def collocations(documents: DataFrame, per_language: int = PER_LANGUAGE) -> Data
     Languages without a frequent phrase, and empty tables, give no rows. Other columns are
     not read. Words are told apart by 64-bit hashes.
     """
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(
+    texts = in_small_batches(documents).select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(
         F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     common = materialize(words_and_pairs(texts).groupBy("word", "key").agg(F.sum("n").alias("n")).where(
         F.col("n") >= LEAST_COUNT), "common-words")
     words = common.where("word is not null").select("key", F.col("word").cast("string").alias("word"))
-    windows = longest_windows(texts, pair_filter(common.where("word is null")))
+    windows = longest_windows(texts, frequent_filter(common))
     phrases = materialize(phrase_counts(windows), "phrases")
     free = scored(phrases).join(covered(phrases), ["lang", "words"], "left").where(
         F.coalesce(F.col("around").cast("decimal(20, 0)") * 100 < F.col("a").cast("decimal(20, 0)") * LEAST_COVER_PERCENT,
