@@ -11,9 +11,19 @@ from __future__ import annotations
 from importlib import resources
 
 
+USES = "-- uses: "
+
+
 def reference_sql(name: str) -> str:
-    """The reference SQL text for one report."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL text for one report.
+
+    A first line ``-- uses: a, b`` names other reports whose SQL it reads as tables."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    if not text.startswith(USES):
+        return text
+    first, text = text.split("\n", 1)
+    used = ", ".join(f"{other} AS ({reference_sql(other)})" for other in first.removeprefix(USES).split(", "))
+    return f"WITH {used} SELECT * FROM ({text})"
 
 
 def reference_sql_names() -> list[str]:

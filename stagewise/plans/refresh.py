@@ -31,10 +31,11 @@ from stagewise.plans import opportunities as opp
 from stagewise.plans import pairs
 from stagewise.plans.reports import exact_lower_percentiles
 from stagewise.session import scratch_path
-from stagewise.sources.curated import FINISHED_STAGES, add_entry, latest_run, publish
+from stagewise.sources.curated import FINISHED_STAGES, add_entry, latest_run, publish, read_published
 from stagewise.sources.tables import RawTables
 
 STAGES = ("opportunity_core", "job_dev_pairs", "opportunity_value")
+CURATED_TABLES = ("job_dev_pairs", "opportunity_value")
 
 
 def _now() -> str:
@@ -80,6 +81,22 @@ def refresh_curated(t: RawTables, base: str, as_of: str | None = None, resume: b
     return {"paths": paths, "built": built, "as_of": as_of}
 
 
+def publish_run(t: RawTables, store: str, as_of: str | None = None) -> dict[str, DataFrame]:
+    """Build both curated tables and make them the current versions under ``store``."""
+    run = refresh_curated(t, scratch_path(t.spark, "curated"), as_of)
+    return {name: publish(t.spark.read.parquet(run["paths"][name]), f"{store.rstrip('/')}/{name}")
+            for name in CURATED_TABLES}
+
+
+def stored_tables(spark: SparkSession, root: str, store: str, as_of: str | None = None) -> dict[str, DataFrame]:
+    """The curated tables as an earlier run stored them under ``store``. Only if one is
+    missing there, both are built from the raw tables and stored first."""
+    try:
+        return {name: read_published(spark, f"{store.rstrip('/')}/{name}") for name in CURATED_TABLES}
+    except FileNotFoundError:
+        return publish_run(RawTables(spark, root), store, as_of)
+
+
 def table_summary(spark: SparkSession, tables: dict, built=()) -> DataFrame:
     """One row per written table: its name, rows, columns and whether this
     run built it. Counting runs in Spark over the written files."""
@@ -98,15 +115,21 @@ def table_summary(spark: SparkSession, tables: dict, built=()) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def job_dev_pairs(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """The pair table, built through a written opportunity core."""
+def job_dev_pairs(spark: SparkSession, root: str, as_of: str | None = None, store: str | None = None) -> DataFrame:
+    """The pair table: the stored one if ``store`` is given, else built through a written
+    opportunity core."""
+    if store:
+        return stored_tables(spark, root, store, as_of)["job_dev_pairs"]
     run = refresh_curated(RawTables(spark, root), scratch_path(spark, "curated"), as_of,
                           stop_after="job_dev_pairs")
     return spark.read.parquet(run["paths"]["job_dev_pairs"])
 
 
-def opportunity_value(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """The opportunity table, after the pair table it reads."""
+def opportunity_value(spark: SparkSession, root: str, as_of: str | None = None, store: str | None = None) -> DataFrame:
+    """The opportunity table: the stored one if ``store`` is given, else built after the
+    pair table it reads."""
+    if store:
+        return stored_tables(spark, root, store, as_of)["opportunity_value"]
     run = refresh_curated(RawTables(spark, root), scratch_path(spark, "curated"), as_of)
     return spark.read.parquet(run["paths"]["opportunity_value"])
 
@@ -131,24 +154,23 @@ def publish_curated(spark: SparkSession, root: str, as_of: str | None = None,
                     target: str | None = None) -> DataFrame:
     """Publish both models as replaceable tables under ``target`` (default: a
     fresh folder under the checkpoint base) and report what readers see."""
-    run = refresh_curated(RawTables(spark, root), scratch_path(spark, "curated"), as_of)
-    target = (target or scratch_path(spark, "published")).rstrip("/")
-    published = {name: publish(spark.read.parquet(run["paths"][name]), f"{target}/{name}")
-                 for name in ("job_dev_pairs", "opportunity_value")}
+    published = publish_run(RawTables(spark, root), target or scratch_path(spark, "published"), as_of)
     return table_summary(spark, published, tuple(published))
 
 
-def first_interview_per_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def first_interview_per_job(spark: SparkSession, root: str, as_of: str | None = None,
+                            store: str | None = None) -> DataFrame:
     """Per reported opportunity: its job's earliest interview (any developer),
     else the chosen date, and whether that fell within seven days."""
-    return opportunity_value(spark, root, as_of).select(
+    return opportunity_value(spark, root, as_of, store).select(
         "opportunityid", "job_id", "opportunity_created_date", "chosen_date", "ir_date", "D07_ir")
 
 
-def pair_funnel_by_serve_type(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def pair_funnel_by_serve_type(spark: SparkSession, root: str, as_of: str | None = None,
+                              store: str | None = None) -> DataFrame:
     """Pairs per serve channel and how many were served, interviewed, chosen,
     trialled and started."""
-    p = job_dev_pairs(spark, root, as_of)
+    p = job_dev_pairs(spark, root, as_of, store)
     return p.groupBy("serve_type").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum("is_served").alias("served"),
@@ -159,13 +181,13 @@ def pair_funnel_by_serve_type(spark: SparkSession, root: str, as_of: str | None
     )
 
 
-def job_funnel_summary(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def job_funnel_summary(spark: SparkSession, root: str, as_of: str | None = None,
+                       store: str | None = None) -> DataFrame:
     """Per job: pairs, served, interviewed and chosen pairs with the first
     interview date from the pair table, and the job's reported opportunities
     and their value from the opportunity table."""
-    run = refresh_curated(RawTables(spark, root), scratch_path(spark, "curated"), as_of)
-    p = spark.read.parquet(run["paths"]["job_dev_pairs"]).where(F.col("job_id").isNotNull())
-    o = spark.read.parquet(run["paths"]["opportunity_value"]).where(F.col("job_id").isNotNull())
+    tables = stored_tables(spark, root, store or scratch_path(spark, "published"), as_of)
+    p, o = (tables[name].where(F.col("job_id").isNotNull()) for name in CURATED_TABLES)
     per_pair = p.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum("is_served").alias("served"),
@@ -188,11 +210,12 @@ def job_funnel_summary(spark: SparkSession, root: str, as_of: str | None = None)
     )
 
 
-def pair_stage_durations(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def pair_stage_durations(spark: SparkSession, root: str, as_of: str | None = None,
+                         store: str | None = None) -> DataFrame:
     """How fast pairs move through the funnel, per serve channel: exact median
     and 90th percentile of whole days from serve to interview, interview to
     chosen, and chosen to start, over pairs that reached both ends."""
-    p = job_dev_pairs(spark, root, as_of)
+    p = job_dev_pairs(spark, root, as_of, store)
     steps = F.array(
         F.struct(F.lit("serve_to_interview").alias("step"), elapsed_days("si_date", "serve_date").alias("days")),
         F.struct(F.lit("interview_to_chosen").alias("step"), elapsed_days("chosen_date", "si_date").alias("days")),
@@ -207,10 +230,11 @@ def pair_stage_durations(spark: SparkSession, root: str, as_of: str | None = Non
                       F.col("p90_days").cast("bigint").alias("p90_days"))
 
 
-def rejections_by_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def rejections_by_job(spark: SparkSession, root: str, as_of: str | None = None,
+                      store: str | None = None) -> DataFrame:
     """Per job: interviewed pairs, soft and hard interview rejections that
     stood (no developer chosen afterwards), and the rejected share."""
-    p = job_dev_pairs(spark, root, as_of).where(F.col("job_id").isNotNull())
+    p = job_dev_pairs(spark, root, as_of, store).where(F.col("job_id").isNotNull())
     out = p.groupBy("job_id").agg(
         F.sum("is_si").alias("interviewed"),
         F.count(F.when(F.col("reject_type") == F.lit("soft"), F.lit(1))).alias("soft_rejections"),
@@ -221,12 +245,13 @@ def rejections_by_job(spark: SparkSession, root: str, as_of: str | None = None)
                           F.when(F.col("interviewed") > 0, rejected / F.col("interviewed")))
 
 
-def pair_funnel_by_month(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def pair_funnel_by_month(spark: SparkSession, root: str, as_of: str | None = None,
+                         store: str | None = None) -> DataFrame:
     """Funnel conversion over time: per month of the serve date, pairs
     served, interviewed and chosen, and the interview and chosen rates.
     Served pairs without a serve date (a self-serve match with no interview)
     form the NULL month."""
-    p = job_dev_pairs(spark, root, as_of).where(F.col("is_served") == 1)
+    p = job_dev_pairs(spark, root, as_of, store).where(F.col("is_served") == 1)
     out = p.groupBy(month_start("serve_date").alias("serve_month")).agg(
         F.count(F.lit(1)).alias("served"),
         F.sum("is_si").alias("interviewed"),
@@ -237,12 +262,13 @@ def pair_funnel_by_month(spark: SparkSession, root: str, as_of: str | None = Non
                       (F.col("chosen") / F.col("served")).alias("chosen_rate"))
 
 
-def staff_opportunity_outcomes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def staff_opportunity_outcomes(spark: SparkSession, root: str, as_of: str | None = None,
+                               store: str | None = None) -> DataFrame:
     """Per staff member and role (vertical engineering leader, opportunity
     owner, talent operations) on the opportunity's job: reported
     opportunities, how many were chosen, started and lost, and their summed
     value. Each opportunity contributes one row per named role."""
-    o = opportunity_value(spark, root, as_of)
+    o = opportunity_value(spark, root, as_of, store)
     roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("staff_name"))
                       for role in ("vel", "ae", "talent_ops")])
     stacked = o.select(F.explode(roles).alias("r"), "resource_chosen", "starts", "is_lost", "value").where(
@@ -254,3 +280,30 @@ def staff_opportunity_outcomes(spark: SparkSession, root: str, as_of: str | None
         F.sum("is_lost").alias("lost"),
         F.sum("value").alias("value"),
     )
+
+
+def client_scorecard(spark: SparkSession, root: str, as_of: str | None = None,
+                     store: str | None = None) -> DataFrame:
+    """Each client account's reported opportunities: how many had a developer chosen, a trial
+    and a paying start, were lost, and were lost after the start; and how many pairs were
+    interviewed for the account's jobs.
+
+    Reads only the stored curated tables. Give the ``store`` of an earlier run to report on
+    its tables; without one they are stored first."""
+    return scorecard(**stored_tables(spark, root, store or scratch_path(spark, "published"), as_of))
+
+
+def scorecard(job_dev_pairs: DataFrame, opportunity_value: DataFrame) -> DataFrame:
+    """The client scorecard from the two curated tables.
+
+    Interviewed developers are counted per job before jobs meet accounts, so a job with very
+    many pairs is one row of that join."""
+    per_job = job_dev_pairs.where(F.col("si_date").isNotNull()).select("job_id", "developer_id").distinct().groupBy(
+        "job_id").agg(F.count(F.lit(1)).alias("interviewed"))
+    interviewed = opportunity_value.select("accountid", "job_id").distinct().join(per_job, "job_id").groupBy(
+        "accountid").agg(F.sum("interviewed").alias("interviewed_pairs"))
+    totals = opportunity_value.groupBy("accountid").agg(
+        F.count(F.lit(1)).alias("opportunities"), F.sum("resource_chosen").alias("chosen"),
+        F.sum("trials").alias("trials"), F.sum("starts").alias("starts"), F.sum("is_lost").alias("lost"),
+        F.sum("is_fire").alias("fired"))
+    return totals.join(interviewed, "accountid", "left").fillna(0, ["interviewed_pairs"])

@@ -18,7 +18,7 @@ from stagewise.operators.relational import keep_live, union_tagged
 from stagewise.operators.running import bucketed_neighbour
 from stagewise.operators.temporal import stage_transitions
 from stagewise.plans.opportunities import live_creation_dates, live_snapshot, milestones
-from stagewise.sources.schemas import RAW_TABLE_NAMES
+from stagewise.sources.schemas import LEGACY_TABLE_NAMES, RAW_TABLE_NAMES
 from stagewise.sources.tables import RawTables, read_table
 
 # ---------------------------------------------------------------------------
@@ -120,6 +120,19 @@ def exact_lower_percentiles(values: DataFrame, group: str | list[str], value: st
     return hist.groupBy(*groups).agg(*aggs)
 
 
+def exact_medians(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``median`` per group: the middle value, or the mean of the two middle ones.
+
+    Found like :func:`exact_lower_percentiles`, by a running count over distinct values."""
+    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(group)
+    placed = hist.select(group, value, F.sum("__c").over(w).alias("__n"), F.sum("__c").over(
+        w.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("__cum"))
+    lower = F.min(F.when(F.col("__cum") * 2 >= F.col("__n"), F.col(value)))
+    upper = F.min(F.when(F.col("__cum") * 2 > F.col("__n"), F.col(value)))
+    return placed.groupBy(group).agg(((lower + upper) / 2).alias("median"))
+
+
 def time_to_chosen_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and 90th percentile of whole days from creation to chosen,
     per creation quarter."""
@@ -310,10 +323,12 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Load every raw table under its declared schema (a missing or mistyped
-    column fails the job) and profile it."""
+    """Load every raw table that is still written under its declared schema (a missing or
+    mistyped column fails the job) and profile it."""
     out = None
     for name in RAW_TABLE_NAMES:
+        if name in LEGACY_TABLE_NAMES:
+            continue
         prof = profile_table(read_table(spark, root, name), name.lower())
         out = prof if out is None else out.unionByName(prof)
     return out

@@ -41,6 +41,13 @@ SENT_PACKET_STATUSES = (2, 3, 4, 5)
 SENT_PACKET_STATUS_TEXT = ("2", "3", "4", "5")
 PACKET_INITIAL_STATUS = "1"
 NEW_PACKET_TYPE = "2.new_packet"
+
+# Legacy shortlists: their table and status field in the log, and the texts that mean sent.
+LEGACY_PACKET_TABLE = "ms2_job_packet"
+LEGACY_PACKET_STATUS_COLUMN = "packetStatusName"
+LEGACY_SENT_STATUSES = ("Sent", "Accepted By Client")
+LEGACY_INITIAL_STATUS = "Draft"
+OLD_PACKET_TYPE = "3.old_packet"
 SELF_SERVE_TYPE = "1.self-serve"
 
 # Match source that marks a client-initiated (self-serve) match; exact text.

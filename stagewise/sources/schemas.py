@@ -61,8 +61,13 @@ RAW_DDL = {
     ),
     "opportunity_history": "opportunityid string, createddate timestamp_ntz, stagename string",
     "opportunity_geo": "opportunityid string, location string, location_ori string",
+    "job_packet": "id bigint, is_deleted bigint",
+    "job_packet_developers": "packet_id bigint, developer_id bigint",
 }
 
 RAW_SCHEMAS: dict[str, T.StructType] = {name: _schema(ddl) for name, ddl in RAW_DDL.items()}
 
 RAW_TABLE_NAMES = tuple(RAW_DDL)
+
+# Shortlists of the kind that is no longer sent.
+LEGACY_TABLE_NAMES = ("job_packet", "job_packet_developers")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stagewise.session import scratch_path
 from stagewise.sources.schemas import RAW_SCHEMAS
 
 
@@ -48,9 +49,28 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return df.select(*[df[f.name] for f in declared.fields])
 
 
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read one raw table by its catalog name and check it against its declared schema."""
+    df = spark.table(f"{database}.{name}")
+    check_schema(name, df.schema, RAW_SCHEMAS[name])
+    return df.select(*[df[f.name] for f in RAW_SCHEMAS[name].fields])
+
+
+def register_tables(spark: SparkSession, root: str, database: str = "raw") -> None:
+    """Make the raw tables of a folder available as ``<database>.<table>``.
+
+    They become views, so files stay where they are and a second call points the names to
+    another folder. A real table of the same name is never replaced; it raises an error."""
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, 'catalog')}'")
+    for name in RAW_SCHEMAS:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{table_path(root, name)}`")
+
+
 @dataclass
 class RawTables:
-    """Lazily loaded raw tables of one snapshot folder.
+    """Lazily loaded raw tables of one snapshot folder, or of a catalog database
+    (``RawTables(spark, "", "raw")``), which makes the folder needless.
 
     Each table is read (and schema-checked) once per instance; the DataFrames
     are plain lazy plans, so unused columns never leave the scan.
@@ -58,6 +78,7 @@ class RawTables:
 
     spark: SparkSession
     root: str
+    database: str | None = None
     _cache: dict = field(default_factory=dict, repr=False)
     _given: dict = field(default_factory=dict, repr=False)
 
@@ -65,18 +86,21 @@ class RawTables:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_catalog_table(self.spark, self.database, name) if self.database else read_table(
+                self.spark, self.root, name)
         return self._cache[name]
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def fingerprint(self) -> str:
-        """Equal for equal inputs: names, sizes and times of the snapshot's files, and the
+        """Equal for equal inputs: names, sizes and times of the raw tables' files, and the
         plans of tables given as DataFrames. No file is opened."""
         given = [f"{name}={df.semanticHash()}" for name, df in sorted(self._given.items())]
-        if self.root:
-            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
+        if self.root or self.database:
+            paths = [file for name in RAW_SCHEMAS for file in self.table(name).inputFiles()] if self.database else (
+                f"{self.root.rstrip('/')}/{{{','.join(RAW_SCHEMAS)}}}.parquet")
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
             given.append(str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]))
         return " ".join([self.root, *given])
 
@@ -92,7 +116,7 @@ class RawTables:
 
     def with_tables(self, **frames: DataFrame) -> "RawTables":
         """A copy with some tables replaced."""
-        t = RawTables(self.spark, self.root)
+        t = RawTables(self.spark, self.root, self.database)
         t._cache.update(self._cache)
         t._cache.update(frames)
         t._given.update(self._given | frames)
