@@ -43,6 +43,8 @@ LEAST_TURNS = 3
 BLOCK_TEXTS = 500
 # Texts whose full sets a task holds at once.
 TEXTS_AT_A_TIME = 500
+# Words whose hash a task remembers.
+WORDS_KEPT = 50_000
 ROW = "__row"
 
 random = np.random.default_rng(20240229)
@@ -69,8 +71,8 @@ def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
 def registers(shingles: np.ndarray) -> bytes:
     """Per hash function the smallest value, as leading zeros and mantissa."""
     least = np.full(REGISTERS, np.iinfo(np.uint64).max)
-    for start in range(0, len(shingles), 4096):
-        mixed = (shingles[None, start:start + 4096] ^ MASKS) * FACTORS
+    for start in range(0, len(shingles), 512):
+        mixed = (shingles[None, start:start + 512] ^ MASKS) * FACTORS
         least = np.minimum(least, (mixed ^ (mixed >> np.uint64(32))).min(1))
     fraction, exponent = np.frexp(least.astype(np.float64))
     mantissa = ((fraction * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.uint16)
@@ -85,7 +87,7 @@ def signatures(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets only) and registers."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes = WordHashes(WORDS_KEPT)
         for batch in batches:
             signed = []
             for text in batch["text"]:
@@ -102,7 +104,7 @@ def full_sets(documents: DataFrame) -> DataFrame:
     """set_key and all shingles, a row for each document."""
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes = WordHashes(WORDS_KEPT)
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_A_TIME):
                 sets = [shingle_set(text, hashes) for text in batch["text"][start:start + TEXTS_AT_A_TIME]]

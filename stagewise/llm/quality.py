@@ -34,7 +34,7 @@ TRAINING_ROWS = 20_000
 HASHED_FEATURES = 1 << 12
 ROUNDS = 100
 # Words whose shape a task remembers.
-SHAPES_KEPT = 200_000
+SHAPES_KEPT = 50_000
 SIGNS = StructType([StructField("votes", ArrayType(ByteType())), StructField("terms", ArrayType(StringType()))])
 # One character per kind: letters keep their case, digits and marks are kinds of their own.
 PUNCTUATION = set(".,;:'\"!?()-")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Rows of a few numbers, so some tens of megabytes at most.
 MOST_BROADCAST_ROWS = 2_000_000
-BATCH_BYTES = "4m"
+BATCH_BYTES = "1m"
 
 
 def small_side(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
@@ -17,7 +17,7 @@ def small_side(table: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
 
 
 def in_small_batches(table: DataFrame) -> DataFrame:
-    """``table``, after its session was set to hand Python tasks a few megabytes at a time.
+    """``table``, after its session was set to hand Python tasks a megabyte at a time.
     By default a batch is 10,000 rows of up to 64 MB, which whole texts fill."""
     table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return table
