@@ -284,8 +284,7 @@ def established(location: Column, tier: Column, active: Column) -> Column:
     for locations, tiers, minimum in rules.ESTABLISHMENT_RULES:
         cond = location.isin(list(locations)) & tier.isin(list(tiers))
         expr = F.when(cond, n >= minimum) if expr is None else expr.when(cond, n >= minimum)
-    expr = expr.when((location == F.lit(rules.UNLABELED_LOCATION))
-                     | (tier == F.lit(rules.UNKNOWN_TIER_RULE_LABEL)), F.lit(None).cast("boolean"))
+    expr = expr.when(location == F.lit(rules.UNLABELED_LOCATION), F.lit(None).cast("boolean"))
     return expr.otherwise(n >= rules.DEFAULT_ESTABLISHED_MIN)
 
 

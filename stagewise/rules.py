@@ -114,17 +114,12 @@ EXISTING_LEAD_SOURCE = "Existing Customer"
 # Establishment thresholds and the rate card
 # ---------------------------------------------------------------------------
 
-# (locations, tiers, minimum active engagements), first match wins. The
-# spelling "1.Rest of US" and "5.unknown" are kept as the rule states them:
-# neither occurs in the labels above, so Gold in the rest of the US falls to
-# the default threshold and an unknown tier is not treated as unknown.
+# (locations, tiers, minimum active engagements), first match wins.
 ESTABLISHMENT_RULES = (
     (("1.Bay Area", "2.Rest of US"), ("1.Platinum",), 3),
     (("1.Bay Area",), ("2.Gold", "3.Silver"), 2),
-    (("1.Rest of US",), ("2.Gold",), 2),
 )
 UNLABELED_LOCATION = "5.unlabeled"
-UNKNOWN_TIER_RULE_LABEL = "5.unknown"
 DEFAULT_ESTABLISHED_MIN = 1
 
 # Hourly value by (filled region, account tier): (established, not established).

@@ -90,22 +90,25 @@ def stream_daily_log_volume(spark: SparkSession, root: str, base: str | None = N
 
 
 def pair_interviews(spark: SparkSession, log_stream: DataFrame, matches: DataFrame, base: str) -> DataFrame:
-    """Earliest interview-stage status change per live (job, developer)."""
+    """Earliest interview-stage status change per live (job, developer).
+
+    The stream keeps the earliest change per match id. Matches are looked up when the table is
+    read, so a change also counts if its match is stored later."""
     base = base.rstrip("/")
     old = F.col("old_value")
-    changes = log_stream.where(
+    firsts = log_stream.where(
         (F.col("table") == F.lit(rules.MATCH_TABLE))
         & (F.col("column") == F.lit(rules.MATCH_STATUS_COLUMN))
         & F.col("new_value").isin(list(rules.INTERVIEW_STATUS_CODES))
         & (old.isNull() | old.isin(list(rules.INITIAL_OLD_VALUES)))
-    ).select("table_id", "time_changed")
+    ).groupBy("table_id").agg(F.min("time_changed").alias("time_changed"))
+    run_to_end(firsts, f"{base}/checkpoints/matches", changelog_writer(f"{base}/changelog"))
+    changes = latest_per_key(spark, f"{base}/changelog", ["table_id"], ["time_changed"],
+                             "table_id bigint, time_changed timestamp_ntz")
     live = keep_live(matches, "is_deleted").where(F.col("developer_id").isNotNull()).select(
         F.col("id").alias("table_id"), "job_id", "developer_id")
-    firsts = changes.join(live, "table_id", "inner").groupBy("job_id", "developer_id").agg(
+    return changes.join(live, "table_id").groupBy("job_id", "developer_id").agg(
         F.min("time_changed").alias("first_interview_time"))
-    run_to_end(firsts, f"{base}/checkpoints/pairs", changelog_writer(f"{base}/changelog"))
-    return latest_per_key(spark, f"{base}/changelog", ["job_id", "developer_id"], ["first_interview_time"],
-                          "job_id bigint, developer_id bigint, first_interview_time timestamp_ntz")
 
 
 def stream_pair_interview_events(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -138,8 +141,10 @@ def stage_milestones_stream(spark: SparkSession, history_stream: DataFrame, base
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("opportunityid", "createddate", "stagename").withColumn("__bucket", _bucket(buckets))
         rows.write.mode("overwrite").partitionBy("__bucket").parquet(f"{store}/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{store}/batch_id={batch_id}").select("opportunityid", "__bucket").distinct()
-        history = spark.read.parquet(store)
+        # A batch without rows writes no file, so the columns are declared.
+        stored = spark.read.schema(rows.schema)
+        touched = stored.parquet(f"{store}/batch_id={batch_id}").select("opportunityid", "__bucket").distinct()
+        history = stored.parquet(store)
         history = history.join(touched.select("__bucket").distinct(), "__bucket", "left_semi") \
             .join(touched.select("opportunityid"), "opportunityid", "left_semi")
         ms = stage_milestones(stage_transitions(history.select("opportunityid", "createddate", "stagename")))

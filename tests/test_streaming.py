@@ -83,3 +83,25 @@ def test_registered_streams_restart_without_double_counting(spark, odd):
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
     volume = jobs.stream_daily_log_volume(spark, odd)
     assert volume.agg(F.sum("changes")).first()[0] == t.job_changes_history.count()
+
+
+def test_changes_count_when_their_match_arrives_later(spark, sf001):
+    t = RawTables(spark, sf001)
+    base = tempfile.mkdtemp(prefix="stream-run-")
+    log = lambda: read_stream(spark, sf001, "job_changes_history")
+    assert pair_interviews(spark, log(), t.job_match.limit(0), base).count() == 0
+    got = pair_interviews(spark, log(), t.job_match, base)
+    want = first_interview_events(t.job_changes_history, t.job_match)
+    assert want.count() > 0 and spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_milestones_stream_accepts_files_without_rows(spark, sf001):
+    history = RawTables(spark, sf001).opportunity_history
+    src, base = _stream_folder(), tempfile.mkdtemp(prefix="stream-run-")
+    stream = lambda: spark.readStream.schema(RAW_SCHEMAS["opportunity_history"]).option(
+        "recursiveFileLookup", "true").parquet(src)
+    history.limit(0).write.parquet(f"{src}/none")
+    assert stage_milestones_stream(spark, stream(), base).count() == 0
+    history.write.parquet(f"{src}/some")
+    want = stage_milestones(stage_transitions(history))
+    assert spark_rows(stage_milestones_stream(spark, stream(), base).select(*want.columns)) == spark_rows(want)
