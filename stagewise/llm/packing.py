@@ -21,6 +21,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stagewise.session import materialize
 
@@ -30,7 +31,7 @@ END_OF_TEXT_ID = 0
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES_PER_GROUP = 20_000
 PASSES = 4
-RANK_FILE = "byte_bpe_50k.tiktoken"
+RANK_FILE, VOCABULARY_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -49,6 +50,20 @@ def tokenizer(folder: str | None) -> tiktoken.Encoding:
                              special_tokens=SPECIAL_TOKENS)
 
 
+@cache
+def patient_tokenizer(folder: str | None) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def token_ids(text: str, folder: str | None) -> np.ndarray:
+    """The text's ids. The fast tokenizer gives up on very long runs of white space; the
+    slower one, with the same vocabulary, takes such texts."""
+    try:
+        return tokenizer(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(patient_tokenizer(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut(ids: np.ndarray, most: int) -> list[tuple[int, np.ndarray]]:
     """(start, ids) of each piece: all of ``most`` tokens but the first, which
     holds what is left over."""
@@ -62,11 +77,10 @@ def document_pieces(documents: DataFrame, most: int = SEQUENCE_TOKENS,
     """One row per piece of each document: its place and the CRC-32 of its ids."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(folder).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encode(text or "", allowed_special="all"), END_OF_TEXT_ID).astype("<u4")
+                ids = np.append(token_ids(text or "", folder), END_OF_TEXT_ID).astype("<u4")
                 rows += [(doc_id, number, start, len(part), zlib.crc32(part.tobytes()))
                          for number, (start, part) in enumerate(cut(ids, most))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]

@@ -295,3 +295,9 @@ def test_one_row_of_each_group_stays(spark):
     kept = near_duplicates.keep_one_of_each(table(spark, rows)).select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=repr) == sorted(
         [(3, changed), (3, other), (7, None), (8, ""), (None, prose(4))], key=repr)
+
+
+def test_very_long_runs_of_blanks_are_tokenized():
+    text = "a" + " " * 1_000_000 + "b\n"
+    ids = packing.token_ids(text, None)
+    assert ids.tolist() == packing.patient_tokenizer(None).encode(text, add_special_tokens=False).ids
