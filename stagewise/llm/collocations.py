@@ -34,9 +34,10 @@ END = b"\xff"
 ENDS = b".,;:!?\n\v\f\r"
 TABLE = bytes(END[0] if code in ENDS else byte for code, byte in enumerate(byte_table(lambda c: c != "\t")))
 END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
-# Text that one task works on at a time, and windows it adds up before it hands them on.
+# What one task holds: text, windows that it adds up before it hands them on, and word hashes.
 SLICE_BYTES = 4 << 20
-WINDOWS_HELD = 1_000_000
+WINDOWS_HELD = 250_000
+WORDS_KEPT = 100_000
 # Pairs are told apart by 40 bits in the first pass; the filter has 2^27 bits, 16 MB.
 PAIR_BITS, FILTER_BITS = 40, 27
 FILTER_MASK = (1 << FILTER_BITS) - 1
@@ -81,7 +82,7 @@ def words_and_pairs(texts: DataFrame) -> DataFrame:
     """word, key, n: counts of words (with their hash as key) and of pairs (without a word)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = WordHashes(WORDS_KEPT)
         for _, words in sliced_words(batches):
             hashes = known.of(words)
             distinct, first, times = np.unique(hashes, return_index=True, return_counts=True)
@@ -137,7 +138,7 @@ def longest_windows(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     """lang, the hashes of a word and of up to three that follow it (else 0), and n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held = WordHashes(), {}
+        known, held = WordHashes(WORDS_KEPT), {}
 
         def counted(language: str) -> pa.RecordBatch:
             windows, times = held.pop(language)
