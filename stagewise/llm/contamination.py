@@ -15,13 +15,17 @@ from stagewise.llm.binding import bound
 from stagewise.llm.sizes import small_side
 from stagewise.session import materialize
 
-# Positions that count in a window of eight words; the others may differ.
-SEEDS = ((0, 1, 3, 4, 7), (0, 2, 3, 5, 6))
-SPAN = 1 + max(max(seed) for seed in SEEDS)
+# Positions that count in each window; the words between them may differ. Wherever a quarter
+# of an item's words was changed, one of these still finds it (tested for all placements).
+SEEDS = ((0, 2, 3, 4), (0, 1, 2, 5), (0, 1, 4, 6))
+SHORTEST_SPAN = 1 + min(seed[-1] for seed in SEEDS)
 # An overlap counts if this share of the words is equal in a stretch of the item
-# this long (all of it, if it is shorter).
+# this long (all of it, if it is shorter). Items under eight words must stand word for word.
 STRETCH_WORDS = 20
 LEAST_EQUAL = 0.75
+WHOLE_UNDER = 8
+# Places with their items' words, of some hundred bytes each.
+MOST_BROADCAST_PLACES = 100_000
 
 
 def words(text: Column) -> Column:
@@ -37,20 +41,24 @@ def seed_rows(texts: DataFrame, key: str) -> DataFrame:
     columns, so the seeds are plain compiled expressions."""
     hashed = texts.select(key, F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("hashed"))
     used = sorted({k for seed in SEEDS for k in seed})
-    windows = F.size("hashed") - SPAN + 1
+    windows = F.size("hashed") - SHORTEST_SPAN + 1
     zipped = F.arrays_zip(F.sequence(F.lit(0), windows - 1).alias("place"), *[
         F.slice("hashed", k + 1, windows).alias(f"word{k}") for k in used])
-    rows = hashed.where(F.size("hashed") >= SPAN).select(key, F.inline(zipped).alias("place", *[f"word{k}" for k in used]))
+    rows = hashed.where(F.size("hashed") >= SHORTEST_SPAN).select(
+        key, F.inline(zipped).alias("place", *[f"word{k}" for k in used]))
+    # Longer seeds end before the text does; their last word is missing there.
     return rows.select(key, "place", F.explode(F.array(*[
-        F.xxhash64(F.lit(number), *[f"word{k}" for k in seed]) for number, seed in enumerate(SEEDS)])).alias("seed"))
+        F.when(F.col(f"word{seed[-1]}").isNotNull(), F.xxhash64(F.lit(number), *[f"word{k}" for k in seed]))
+        for number, seed in enumerate(SEEDS)])).alias("seed")).where("seed is not null")
 
 
 def places(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, start): where an item would begin in a document that
+    """(text_key, item_id, start): where an item would begin in a text that
     shares a seed with it. start is negative if the item's head is missing."""
     known = small_side(materialize(seed_rows(benchmark, "item_id").distinct(), "benchmark-seeds"))
-    return seed_rows(documents, "doc_id").join(known.withColumnRenamed("place", "item_place"), "seed").select(
-        "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct()
+    texts = documents.select(F.xxhash64("text").alias("text_key"), "text")
+    return seed_rows(texts, "text_key").join(known.withColumnRenamed("place", "item_place"), "seed").select(
+        "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct()
 
 
 def best_stretch(document: Column, item: Column, start: Column) -> Column:
@@ -67,19 +75,21 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Column ``row`` (the whole document) and ``found``: the items it holds,
     each with its place (in words) and the share of equal words; else null.
 
-    Upper case and punctuation don't count. Items under eight words are too
+    Upper case and punctuation don't count. Items under five words are too
     short to tell and are found nowhere; null texts hold and are nothing.
+    Places belong to a text, so rows that repeat a text or have no id share them.
     """
-    items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") >= SPAN)
-    found = places(documents, benchmark.where("text is not null")).join(items, "item_id").groupBy("doc_id").agg(
-        F.collect_list(F.struct("item_id", "start", "item")).alias("places"))
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id"))
+    items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") >= SHORTEST_SPAN)
+    found = small_side(materialize(places(documents, benchmark.where("text is not null")).join(items, "item_id").groupBy(
+        "text_key").agg(F.collect_list(F.struct("item_id", "start", "item")).alias("places")), "benchmark-places"),
+        MOST_BROADCAST_PLACES)
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
     compared = bound(words(F.col("row.text")), lambda split: F.transform("places", lambda p: F.struct(
         p["item_id"].alias("item_id"), p["start"].cast("long").alias("start"),
-        best_stretch(split, p["item"], p["start"]).alias("equal"))))
-    # Documents without an id share their places; each is compared by its own words.
-    return rows.join(found, rows["doc_id"].eqNullSafe(found["doc_id"]), "left").select("row", F.when(
-        F.col("places").isNotNull(), F.filter(compared, lambda p: p["equal"] >= LEAST_EQUAL)).alias("found"))
+        best_stretch(split, p["item"], p["start"]).alias("equal"), F.size(p["item"]).alias("n_words"))))
+    enough = lambda p: p["equal"] >= F.when(p["n_words"] < WHOLE_UNDER, 1.0).otherwise(LEAST_EQUAL)
+    return rows.join(found, "text_key", "left").select("row", F.when(
+        F.col("places").isNotNull(), F.filter(compared, enough)).alias("found"))
 
 
 def contaminated() -> Column:

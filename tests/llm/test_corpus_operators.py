@@ -2,6 +2,7 @@
 
 All texts, numbers and addresses here are made up for the tests."""
 
+import itertools
 import random
 import re
 import zlib
@@ -82,6 +83,15 @@ def test_notices_are_found_with_edits_and_spans():
     assert (apache["first_word"], apache["edits"]) == (1, 2)
 
 
+def test_edits_never_change_the_licence():
+    labels = lambda text: {s["label"] for s in notices.scan_text(text)[1]}
+    assert labels("Licensed under the MPL license") == {"mpl"}
+    assert labels("Licensed under the BSD license") == {"bsd"}
+    assert labels("Licenced under the MIT licence") == {"mit"}
+    assert labels("Licensed under CC BY-ND") == {"cc-by", "cc-by-nd"}
+    assert labels("Licensed under the apple license") == set()
+
+
 def test_exact_phrases_match_a_word_by_word_search():
     rng = random.Random(3)
     for _ in range(200):
@@ -89,7 +99,7 @@ def test_exact_phrases_match_a_word_by_word_search():
                  for _ in range(40)]
         _, spans = notices.scan_text(" ".join(words))
         got = Counter((s["notice"], s["first_word"]) for s in spans if s["allowed_edits"] == 0)
-        want = Counter((p, i) for p, _, edits in notices.NOTICES if not edits for i in range(40)
+        want = Counter((p, i) for p, _, edits, _ in notices.NOTICES if not edits for i in range(40)
                        if words[i:i + len(p.split())] == p.split())
         assert got == want
 
@@ -149,6 +159,38 @@ def test_passages_are_found_despite_changed_words(spark):
     assert {r.doc_id for r in contamination.drop_contaminated(table(spark, texts), items).collect()} == {3, 4}
 
 
+def test_seeds_find_items_wherever_a_quarter_of_the_words_changed():
+    for length in range(contamination.WHOLE_UNDER, contamination.STRETCH_WORDS + 1):
+        windows = [sum(1 << at + k for k in seed) for seed in contamination.SEEDS for at in range(length - seed[-1])]
+        for places in itertools.combinations(range(length), length // 4):
+            changed = sum(1 << place for place in places)
+            assert any(not window & changed for window in windows)
+
+
+def test_overlaps_match_a_search_at_every_place(spark):
+    rng = random.Random(8)
+    items = [(i, prose(200 + i, n)) for i, n in enumerate([5, 7, 8, 10, 16, 21, 40])]
+    texts = []
+    for i in range(140):
+        words = items[i % 7][1].lower().strip(".").split()
+        for place in rng.sample(range(len(words)), rng.randint(0, len(words) // 3)):
+            words[place] = "other"
+        texts.append((i if i % 9 else None, f"{prose(i, 9)} {' '.join(words)} {prose(i + 1, 4)}"))
+
+    def holds(text, item):
+        text, item = re.findall(r"\w+", text.lower()), re.findall(r"\w+", item.lower())
+        length = min(20, len(item))
+        least = 1 if len(item) < 8 else 0.75
+        return any(sum(a == b for a, b in zip(text[s:s + length], item[k:k + length], strict=False)) >= least * length
+                   for k in range(len(item) - length + 1) for s in range(len(text)))
+
+    found = contamination.overlaps(table(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.text: set(r.item_id or []) for r in found.select("row.text", "found.item_id").collect()}
+    assert got == {text: {i for i, item in items if holds(text, item)} for _, text in texts}
+    assert contamination.overlaps(table(spark, []), found.sparkSession.createDataFrame(
+        [], "item_id long, text string")).count() == 0
+
+
 # Pseudonyms
 
 
