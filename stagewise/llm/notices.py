@@ -20,27 +20,31 @@ from pyspark.sql import functions as F
 
 from stagewise.llm.words import byte_table, utf8
 
-# Notices (as lower-case words), the label that each gives, and the edits allowed.
-# The first three must stand word for word.
+# Notices (as lower-case words), the label that each gives, the edits allowed, and the word that
+# names the licence. Edits count only around that word: it tells one licence from the next.
+# The first three notices must stand word for word.
 NOTICES = [
-    ("cc by", "cc-by", 0),
-    ("general public license", "gpl", 0),
-    ("all rights reserved", "reserved", 0),
-    ("gnu general public license", "gpl", 2),
-    ("gnu lesser general public license", "lgpl", 2),
-    ("gnu affero general public license", "agpl", 2),
-    ("licensed under the apache license", "apache", 3),
-    ("released under the mit license", "mit", 2),
-    ("licensed under the mit license", "mit", 2),
-    ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
-    ("redistribution and use in source and binary forms", "bsd", 4),
-    ("licensed under cc by nc", "cc-by-nc", 1),
-    ("licensed under cc by sa", "cc-by-sa", 1),
-    ("creative commons attribution", "cc-by", 2),
-    ("mozilla public license", "mpl", 2),
-    ("eclipse public license", "epl", 2),
-    ("released into the public domain", "public-domain", 2),
-    ("all rights reserved", "reserved", 2),
+    ("cc by", "cc-by", 0, ""),
+    ("general public license", "gpl", 0, ""),
+    ("all rights reserved", "reserved", 0, ""),
+    ("gnu general public license", "gpl", 2, "general"),
+    ("gnu lesser general public license", "lgpl", 2, "lesser"),
+    ("gnu affero general public license", "agpl", 2, "affero"),
+    ("licensed under the apache license", "apache", 3, "apache"),
+    ("released under the mit license", "mit", 2, "mit"),
+    ("licensed under the mit license", "mit", 2, "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6, ""),
+    ("redistribution and use in source and binary forms", "bsd", 4, ""),
+    ("licensed under the bsd license", "bsd", 2, "bsd"),
+    ("licensed under cc by nc", "cc-by-nc", 1, "nc"),
+    ("licensed under cc by nd", "cc-by-nd", 1, "nd"),
+    ("licensed under cc by sa", "cc-by-sa", 1, "sa"),
+    ("creative commons attribution", "cc-by", 2, "attribution"),
+    ("mozilla public license", "mpl", 2, "mozilla"),
+    ("licensed under the mpl license", "mpl", 2, "mpl"),
+    ("eclipse public license", "epl", 2, "eclipse"),
+    ("released into the public domain", "public-domain", 2, "domain"),
+    ("all rights reserved", "reserved", 2, ""),
 ]
 WORD = byte_table(lambda c: c.isalnum())
 SCAN_COLUMNS = ("doc_id long, n_words long, spans array<struct<label:string,notice:string,"
@@ -61,7 +65,7 @@ def parts(notice: str, edits: int) -> list[tuple[int, str]]:
 def matcher() -> tuple[ahocorasick.Automaton, list[regex.Pattern]]:
     """The automaton of all parts and, per notice, the bounded-error pattern."""
     found: dict[str, list[tuple[int, int]]] = {}
-    for number, (notice, _, edits) in enumerate(NOTICES):
+    for number, (notice, _, edits, _) in enumerate(NOTICES):
         for start, part in parts(notice, edits):
             found.setdefault(part, []).append((number, start))
     automaton = ahocorasick.Automaton()
@@ -69,7 +73,7 @@ def matcher() -> tuple[ahocorasick.Automaton, list[regex.Pattern]]:
         automaton.add_word(part, (len(part), places))
     automaton.make_automaton()
     return automaton, [regex.compile(rf"(?<=^| )(?:{notice}){{e<={edits}}}(?=$| )", regex.BESTMATCH)
-                       for notice, _, edits in NOTICES]
+                       for notice, _, edits, _ in NOTICES]
 
 
 def find_notices(words: str) -> list[tuple[int, int, int, int]]:
@@ -81,7 +85,7 @@ def find_notices(words: str) -> list[tuple[int, int, int, int]]:
     found = []
     for end, (length, places) in automaton.iter(words):
         for number, start in places:
-            notice, _, edits = NOTICES[number]
+            notice, _, edits, name = NOTICES[number]
             begins = end - length + 1 - start
             if begins + len(notice) + edits <= last.get(number, 0):
                 continue
@@ -90,6 +94,8 @@ def find_notices(words: str) -> list[tuple[int, int, int, int]]:
                 match = patterns[number].search(words, low, begins + len(notice) + 2 * edits)
                 if match is None or not on_word_ends(words, *match.span()):
                     continue
+                if name and name not in match.group().split():
+                    continue
                 span, changed = match.span(), sum(match.fuzzy_counts)
             else:
                 span, changed = (begins, begins + len(notice)), 0
@@ -120,7 +126,7 @@ def scan_text(text: str | None) -> tuple[int, list[dict]]:
         last = first + words.count(" ", start, end)
         begin = len(raw[:places[first][0]].decode("utf-8", "surrogatepass"))
         inside = len(raw[places[first][0]:places[last][1]].decode("utf-8", "surrogatepass"))
-        notice, label, allowed = NOTICES[number]
+        notice, label, allowed, _ = NOTICES[number]
         spans.append({"label": label, "notice": notice, "allowed_edits": allowed, "edits": edits,
                       "first_word": first, "last_word": last, "start_char": begin,
                       "end_char": begin + inside})
