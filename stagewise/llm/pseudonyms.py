@@ -9,6 +9,8 @@ DataFrame functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4
 CARD_FOURS = (r"(?<![\d.])\d{4}(?:[ -]\d{4}){3}(?:[ -](?!\d{4}-\d\d-\d\d(?!\d))\d{4}(?!\d))*"
               r"(?:[ -]\d{3}(?![ .-]?\d))?(?!\d)")
 CARD = r"(?<![\d.])(?:\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
-ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD_FOURS, CARD))
+SOCIAL_SECURITY = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+IBAN = r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+SHORTEST_IBAN = 15
+ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL_SECURITY, IBAN, PHONE, CARD_FOURS, CARD))
 # Characters trade places only with others of their own row.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
@@ -83,30 +88,102 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, b: a + b)
 
 
+def compact(value: Column) -> Column:
+    """The value's digits and capital letters without the marks between them."""
+    return F.regexp_replace(value, "[^0-9A-Z]", "")
+
+
+def with_marks(value: Column, new: Column) -> Column:
+    """The characters of ``new`` in the places of the value's digits and capital
+    letters, so that one number has one pseudonym however it is written."""
+    place = lambda i: F.length(compact(F.substr(value, F.lit(1), i + 1)))
+    return bound(new, lambda new: F.array_join(F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c, i: F.when(
+        c.rlike("[0-9A-Z]"), F.substr(new, place(i), F.lit(1))).otherwise(c)), ""))
+
+
 def card_pseudonym(value: Column, key: Column) -> Column:
     """All digits but the last are permuted; the last makes the number valid again."""
-    body = permuted_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    check = F.pmod(10 - luhn_sum(F.regexp_replace(body, "[^0-9]", ""), 0) % 10, F.lit(10))
-    return F.concat(body, check.cast("string"))
+    digits = compact(value)
+    body = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+    return with_marks(value, bound(body, lambda body: F.concat(
+        body, F.pmod(10 - luhn_sum(body, 0) % 10, F.lit(10)).cast("string"))))
 
 
-def card_length(value: Column, at: Column) -> Column:
-    """Characters of the valid card number in fours that begins after ``at``; 0 if none does."""
-    valid = lambda n: luhn_sum(F.regexp_replace(F.substr(value, at + 1, F.lit(n)), "[^0-9]", ""), 1) % 10 == 0
-    return F.when((at + 19 <= F.length(value)) & valid(19), 19).when(
-        (at + 23 == F.length(value)) & valid(23), 23).otherwise(0)
+def fours(value: Column) -> Column:
+    """The groups of a row of fours, each with the mark after it."""
+    return F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), 0)
 
 
-def card_fours_pseudonym(value: Column, key: Column) -> Column:
-    """Every valid card number in a row of fours replaced, the numbers next to it kept."""
+def groups_from(groups: Column, i: Column, n: int) -> Column:
+    """``n`` groups joined. Each is taken by its place, as a slice reads the whole array."""
+    return F.concat(*[F.coalesce(F.get(groups, i + k), F.lit("")) for k in range(n)])
 
-    def add(done: Column, _: Column) -> Column:
-        at = F.length(done)
-        return bound(card_length(value, at), lambda n: F.concat(done, F.when(n > 0, F.concat(
-            card_pseudonym(F.substr(value, at + 1, n), key), F.substr(value, at + n + 1, F.lit(1)))).otherwise(
-            F.substr(value, at + 1, F.lit(5)))))
 
-    return F.aggregate(F.sequence(F.lit(0), F.floor(F.length(value) / 5).cast("int")), F.lit(""), add)
+def card_groups(groups: Column) -> Column:
+    """Per group: 4 or 5 if a valid card number of so many groups begins there, '-' if it is in none.
+    Of numbers that overlap, the first counts; one of five groups ends the row."""
+    valid = lambda i, n, length: bound(compact(groups_from(groups, i, n)), lambda d: (F.length(d) == length) & (luhn_sum(d, 1) % 10 == 0))
+    begins = F.array_join(F.transform(groups, lambda _, i: F.when(valid(i, 4, 16), "4").when(
+        (i + 5 == F.size(groups)) & valid(i, 5, 19), "5").otherwise("-")), "")
+    return F.split(F.regexp_replace(begins, "(4)...|(5)....", "$1$2___"), "")
+
+
+def has_card(value: Column) -> Column:
+    return bound(fours(value), lambda groups: F.exists(card_groups(groups), lambda kind: kind.isin("4", "5")))
+
+
+def card_fours_pseudonym(value: Column, key: Column) -> Column:
+    """Every valid card number in a row of fours replaced, the numbers next to it kept."""
+    card = lambda groups, i, n: card_pseudonym(F.when(n == "4", groups_from(groups, i, 4)).otherwise(
+        groups_from(groups, i, 5)), key)
+    return bound(fours(value), lambda groups: bound(card_groups(groups), lambda kinds: F.array_join(F.transform(
+        groups, lambda group, i: F.when(F.get(kinds, i).isin("4", "5"), card(groups, i, F.get(kinds, i))).when(
+            F.get(kinds, i) == "-", group).otherwise("")), "")))
+
+
+def iban_remainder(number: Column) -> Column:
+    """The number modulo 97 with its first four characters at the end; 1 if it is valid."""
+    moved = F.concat(F.substr(number, F.lit(5), F.length(number)), F.substr(number, F.lit(1), F.lit(4)))
+    values = F.transform(F.filter(F.split(moved, ""), lambda c: c != ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
+
+
+def iban_length(value: Column) -> Column:
+    """Characters of the longest valid number that ``value`` begins with; null if there is none.
+    Words that follow a number in capital letters can look like a part of it."""
+    ends = lambda n: (n == F.length(value)) | (F.substr(value, n + 1, F.lit(1)) == " ")
+    return F.array_max(F.filter(F.sequence(F.lit(SHORTEST_IBAN), F.greatest(F.length(value), F.lit(SHORTEST_IBAN))), lambda n: F.when(
+        ends(n), iban_remainder(compact(F.substr(value, F.lit(1), n))) == 1).otherwise(False)))
+
+
+def iban_pseudonym(value: Column, key: Column) -> Column:
+    """The country stays, the account is permuted, and the check digits are right again."""
+    country = F.substr(value, F.lit(1), F.lit(2))
+    account = permuted_text(F.substr(compact(value), F.lit(5), F.length(value)), key)
+    return with_marks(value, bound(account, lambda account: F.concat(country, F.lpad((98 - iban_remainder(
+        F.concat(country, F.lit("00"), account))).cast("string"), 2, "0"), account)))
+
+
+def iban_row_pseudonym(value: Column, key: Column) -> Column:
+    """The account number that ``value`` begins with and card numbers after it replaced."""
+    rest = lambda n: F.substr(value, n + 2, F.length(value))
+    head = lambda n: F.substr(value, F.lit(1), n)
+    return bound(iban_length(value), lambda length: bound(F.coalesce(length, F.lit(4)), lambda n: F.concat(
+        F.when(length.isNotNull(), iban_pseudonym(head(n), key)).otherwise(head(n)), F.substr(value, n + 1, F.lit(1)),
+        F.when(rest(n).rlike(f"^(?:{CARD_FOURS})$"), card_fours_pseudonym(rest(n), key)).otherwise(rest(n)))))
+
+
+def social_security_pseudonym(value: Column, key: Column) -> Column:
+    """Another number whose three parts are all in use. Places in the lists of allowed
+    parts (898 areas, 99 groups, 9,999 serials) are permuted."""
+    sizes = F.array(F.lit(898), F.lit(99), F.lit(9999))
+    numbers = F.split(value, "-").cast("array<int>")
+    area = numbers[0] - F.when(numbers[0] > 666, 2).otherwise(1)
+    parts = F.arrays_zip(F.array(area, numbers[1] - 1, numbers[2] - 1).alias("n"), sizes.alias("size"))
+    moved = feistel(parts, key, lambda half, once: bound(once, lambda digest: F.transform(half, lambda p, i: F.struct(
+        F.pmod(p["n"] + digest_number(digest, i), p["size"]).alias("n"), p["size"].alias("size")))))
+    return bound(moved, lambda p: F.format_string(
+        "%03d-%02d-%04d", p[0]["n"] + F.when(p[0]["n"] > 664, 2).otherwise(1), p[1]["n"] + 1, p[2]["n"] + 1))
 
 
 def address_pseudonym(value: Column, key: Column) -> Column:
@@ -145,9 +222,11 @@ def kind_of(value: Column) -> Column:
             .when(whole(r"\d{4}-\d\d-\d\d"), "iso_date")
             .when(whole(r"\d\d/\d\d/\d{4}"), "slash_date")
             .when(whole(r"\d\d\.\d\d\.\d{4}"), "dot_date")
+            .when(whole(SOCIAL_SECURITY), "social_security")
+            .when(whole(IBAN), F.when(iban_length(value).isNotNull() | has_card(F.substr(
+                value, F.lit(6), F.length(value))), "iban"))
             .when(whole(PHONE), "phone")
-            .when(whole(CARD_FOURS), F.when(F.exists(
-                F.sequence(F.lit(0), F.length(value), F.lit(5)), lambda at: card_length(value, at) > 0), "card_fours"))
+            .when(whole(CARD_FOURS), F.when(has_card(value), "card_fours"))
             .when(whole(CARD), F.when(luhn_sum(digits, 1) % 10 == 0, "card"))
             .otherwise("secret"))
 
@@ -165,7 +244,12 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.substr(value, F.lit(1), start), permuted_text(F.substr(value, start + 1, end(kind) - start), key),
         F.substr(value, end(kind) + 1, F.length(value)))
     return bound(kind_of(value), lambda kind: F.coalesce(
-        F.when(kind.isin("email", "phone", "secret"), bound(kept_prefix(value, kind), lambda n: inner(kind, n)))
+        F.when(kind.isin("email", "secret"), bound(kept_prefix(value, kind), lambda n: inner(kind, n)))
+        .when(kind == "phone", bound(kept_prefix(value, kind), lambda n: bound(
+            F.substr(value, n + 1, F.length(value)), lambda rest: F.concat(
+                F.substr(value, F.lit(1), n), with_marks(rest, permuted_text(compact(rest), key))))))
+        .when(kind == "social_security", social_security_pseudonym(value, key))
+        .when(kind == "iban", iban_row_pseudonym(value, key))
         .when(kind == "card", card_pseudonym(value, key))
         .when(kind == "card_fours", card_fours_pseudonym(value, key))
         .when(kind == "address", address_pseudonym(value, key))
@@ -192,9 +276,11 @@ def with_pseudonyms(documents: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key from the session's settings. Without one, a fixed key links
-    equal values but protects nobody; set your own for real data."""
-    return spark.conf.get(KEY_SETTING, "no key set")
+    """The secret key from the session's settings. Without one, the session draws its own:
+    equal values are then linked within the session, but not with other runs."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def replace_personal_values(documents: DataFrame, key: str) -> DataFrame:

@@ -224,6 +224,42 @@ def test_card_numbers_are_found_next_to_other_numbers(spark):
     assert "1111 1111" not in new[len(texts) - 1] and "0000 0000" not in new[len(texts) - 1]
 
 
+def test_one_number_has_one_pseudonym_in_every_notation(spark):
+    """The numbers are made up for the test or published as examples."""
+    groups = [["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+              ["(301) 555-0340", "301-555-0340", "301.555.0340", "+1 301 555 0340"],
+              ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+              ["BE68 5390 0754 7034 EUR", "BE68539007547034 EUR", "BE68 5390 0754 7034"],
+              ["123-45-6789"]]
+    texts = [(g * 10 + i, f"It is {value}.") for g, group in enumerate(groups) for i, value in enumerate(group)]
+    texts += [(90, "ID42 4111 1111 1111 1111"), (91, "BE68 5390 0754 7034 4111 1111 1111 1111"), (92, "DE88 3704 0044 0532 0130 00"),
+              (93, "000-45-6789")]
+    new = {r.row.doc_id: r.text for r in pseudonyms.with_pseudonyms(table(spark, texts), "key").collect()}
+    plain = lambda text: re.sub("[^0-9A-Z]", "", text.removeprefix("It is ").replace("EUR", "").replace("+1", ""))
+    for g, group in enumerate(groups):
+        assert len({plain(new[g * 10 + i]) for i in range(len(group))}) == 1
+        for i, value in enumerate(group):
+            assert re.sub(r"\d", "0", new[g * 10 + i]) == re.sub(r"\d", "0", f"It is {value}.")
+            assert plain(new[g * 10 + i]) != plain(value)
+    for number in (plain(new[20]), plain(new[30])):
+        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+    assert "1111 1111" not in new[90] + new[91] and "5390" not in new[91] and new[90].startswith("ID42 ")
+    assert (new[92], new[93]) == (texts[-2][1], texts[-1][1])
+
+
+def test_long_tables_of_numbers_are_read_once(spark):
+    """The card number is made up for the test."""
+    row = " ".join(["1234"] * 16_000)
+    text = pseudonyms.with_pseudonyms(table(spark, [(1, f"{row} 4111 1111 1111 1111")]), "key").first().text
+    assert text.startswith("1234 1234") and len(text) == len(row) + 20 and not text.endswith("1111 1111")
+
+
+def test_a_session_without_a_key_draws_its_own(spark):
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    drawn = pseudonyms.pseudonym_key(spark)
+    assert len(drawn) == 64 and pseudonyms.pseudonym_key(spark) == drawn
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = spark.range(0, 73_049, 7).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col(
         "id").cast("int")), "yyyy-MM-dd").alias("day"))
