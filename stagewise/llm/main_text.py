@@ -30,15 +30,20 @@ ARTICLE_BONUS = 2
 IN_HEAD = set("title base link meta script style noscript template".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
              "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-# Names in class, id or role that mean page furniture: such a word, alone or with words
-# that only say where or what kind of box it is.
-PLACE = (r"(?:site|page|main|top|bottom|left|right|global|primary|secondary|post|article|list|box|bar|block|area|"
-         r"section|container|wrapper|inner|links?|items?|buttons?|form|text|\d+)")
+# Words in class, id or role that mean page furniture if a name begins or ends with one.
 FURNITURE = re.compile(
-    rf"(?<!\S)(?:{PLACE}[_-]+)*(?:(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|masthead|"
-    r"footer|sidebar|aside|widget|cookies?|consent|notice|gdpr|popup|modal|overlay|comments?|replies|"
-    r"disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|pagination|"
-    rf"complementary|contentinfo|navigation|search)(?:[_-]+{PLACE})*(?:[_-]+|(?!\S)))+(?!\S)", re.IGNORECASE)
+    r"ads?|adverts?|advertis\w+|banners?|sponsor(?:s|ed|ship)?|promo(?:s|ted|tions?)?|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"header|masthead|footer|sidebar|aside|widgets?|cookies?|consent|notices?|alerts?|gdpr|popup|modal|overlay|"
+    r"comments?(?:list|thread|form|area|box)?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|"
+    r"login|pagination|complementary|contentinfo|search")
+# Words that only say where or what kind of box it is.
+PLACE = set("site page main top bottom left right global primary secondary post article list box bar block area "
+            "section container wrapper inner link links item items button buttons form text".split())
+# After one of these, a name speaks of furniture that stands elsewhere or not at all.
+ELSEWHERE = set("has with without no".split())
+# Heads of the page are furniture, those of an article hold its headline.
+HEADS = set("header masthead".split())
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # An open element of the left kind ends where one of the right kind begins.
 ENDED_BY = {
     "p": set("p div ul ol dl table section article aside header footer nav main h1 h2 h3 h4 h5 h6 pre "
@@ -51,17 +56,32 @@ PARTS = set("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd".split())
 MARKS = re.compile(r"[.,;:!?…。，]")
 
 
+def means_furniture(names: str, in_article: bool) -> bool:
+    for name in names.split():
+        words = [word.lower() for word in NAME_WORD.findall(name)]
+        if ELSEWHERE.isdisjoint(words):
+            words = [word for word in words if word not in PLACE]
+            if any(FURNITURE.fullmatch(word) and not (in_article and word in HEADS) for word in {*words[:1], *words[-1:]}):
+                return True
+    return False
+
+
 class Element:
-    __slots__ = ("tag", "parent", "depth", "path", "unread", "furniture", "size")
+    """An open or closed element. ``path`` is the number of its tag path, ``block`` the
+    element itself or the nearest around it that isn't inline."""
+
+    __slots__ = ("tag", "parent", "order", "depth", "path", "in_article", "block", "unread", "furniture", "size", "read")
 
-    def __init__(self, tag: str, parent: Element | None, named: str = ""):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, order: int = 0, path: int = 0, named: str = ""):
+        self.tag, self.parent, self.order, self.path = tag, parent, order, path
         self.depth = parent.depth + 1 if parent else 0
-        self.path = f"{parent.path}/{tag}" if parent else tag
-        self.furniture = tag in ASIDE or bool(
-            named and tag not in ("html", "body", "main", "article") and FURNITURE.search(named))
+        around = bool(parent and parent.in_article)
+        self.in_article = around or tag in ARTICLE
+        self.block = parent.block if parent and tag in INLINE else self
+        self.furniture = tag in ASIDE and not (around and tag in HEADS) or bool(
+            named and (around or tag not in ("html", "body", "main", "article")) and means_furniture(named, around))
         self.unread = bool(parent and parent.unread) or tag in UNREAD or self.furniture and tag in INLINE
-        self.size = 0
+        self.size, self.read = 0, True
 
 
 class Blocks(HTMLParser):
@@ -70,6 +90,8 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = Element("", None)
+        self.elements = [self.open]
+        self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[tuple[Element, str]] = []
         self.parts: list[str] = []
 
@@ -78,6 +100,11 @@ class Blocks(HTMLParser):
             self.blocks.append((self.holder, text))
         self.parts = []
 
+    def enter(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        path = self.paths.setdefault((self.open.path, tag), len(self.paths) + 1)
+        self.open = Element(tag, self.open, len(self.elements), path, self.named(attrs))
+        self.elements.append(self.open)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open.tag == "head" and tag not in IN_HEAD:
             self.open = self.open.parent
@@ -85,17 +112,14 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
             return
         if tag in INLINE:
-            self.open = Element(tag, self.open, self.named(attrs))
+            self.enter(tag, attrs)
             return
         self.flush()
         if tag in VOID:
             return
-        at = self.open
-        while at.parent and at.tag in INLINE:
-            at = at.parent
-        if tag in ENDED_BY.get(at.tag, ()):
-            self.open = at.parent
-        self.open = Element(tag, self.open, self.named(attrs))
+        if tag in ENDED_BY.get(self.open.block.tag, ()):
+            self.open = self.open.block.parent
+        self.enter(tag, attrs)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -119,47 +143,36 @@ class Blocks(HTMLParser):
         if self.open.unread:
             return
         if not self.parts:
-            at = self.open
-            while at.parent and at.tag in INLINE:
-                at = at.parent
-            self.holder = at
+            self.holder = self.open.block
         self.parts.append(data)
 
 
-def outside_furniture(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+def outside_furniture(elements: list[Element], blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
     """The blocks that no furniture holds. An element around the page's longest <article>
-    or <main>, or without one around most of its text, is a wrapper and no furniture."""
-    longest, whole = None, 0
+    or <main>, or without one around most of its text, is a wrapper and no furniture.
+    ``elements`` are in page order, so parents come before their children."""
     for element, text in blocks:
-        whole += len(text)
-        at = element
-        while at:
-            at.size += len(text)
-            if at.tag in ARTICLE and (longest is None or at.size > longest.size):
-                longest = at
-            at = at.parent
+        element.size += len(text)
+    for element in reversed(elements[1:]):
+        element.parent.size += element.size
+    longest = max((e for e in elements if e.tag in ARTICLE and e.size), key=lambda e: e.size, default=None)
     wrappers = set()
     at = longest
     while at:
         wrappers.add(at)
         at = at.parent
-
-    def read(at: Element | None) -> bool:
-        while at:
-            if at.furniture and at not in wrappers and (longest or at.size * 2 <= whole):
-                return False
-            at = at.parent
-        return True
-
-    return [(element, text) for element, text in blocks if read(element)]
+    for element in elements[1:]:
+        wraps = element in wrappers or not longest and element.size * 2 > elements[0].size
+        element.read = element.parent.read and (wraps or not element.furniture)
+    return [(element, text) for element, text in blocks if element.read]
 
 
-def path_scores(blocks: list[tuple[Element, str]]) -> dict[str, float]:
+def path_scores(blocks: list[tuple[Element, str]]) -> dict[int, float]:
     """Fused ratio of each tag path: characters per node times punctuation per
     node, each smoothed over the path before and after it, with a bonus in an article."""
-    length: dict[str, list[int]] = {}
+    length: dict[int, list[int]] = {}
     for element, text in blocks:
-        sums = length.setdefault(element.path, [0, 0, 0])
+        sums = length.setdefault(element.path, [0, 0, 0, ARTICLE_BONUS if element.in_article else 1])
         sums[0] += 1
         sums[1] += len(text)
         sums[2] += len(MARKS.findall(text))
@@ -171,8 +184,7 @@ def path_scores(blocks: list[tuple[Element, str]]) -> dict[str, float]:
 
     text = smooth([s[1] / s[0] for s in nodes])
     marks = smooth([s[2] / s[0] for s in nodes])
-    return {path: t * (1 + m) * (1 if ARTICLE.isdisjoint(path.split("/")) else ARTICLE_BONUS)
-            for path, t, m in zip(length, text, marks, strict=True)}
+    return {path: t * (1 + m) * sums[3] for (path, sums), t, m in zip(length.items(), text, marks, strict=True)}
 
 
 def article_of(blocks: list[tuple[Element, str]]) -> Element:
@@ -181,23 +193,25 @@ def article_of(blocks: list[tuple[Element, str]]) -> Element:
     scores = path_scores(blocks)
     least = min(mean(scores.values()), pstdev(scores.values()))
     content = [element for element, _ in blocks if scores[element.path] >= least]
-    common = content[0]
-    for element in content:
-        while common.depth > element.depth:
+    # What holds the first and the last of them in page order holds all.
+    common, last = min(content, key=lambda e: e.order), max(content, key=lambda e: e.order)
+    while common is not last:
+        if common.depth >= last.depth:
             common = common.parent
-        while element.depth > common.depth:
-            element = element.parent
-        while common is not element:
-            common, element = common.parent, element.parent
+        else:
+            last = last.parent
     while common.tag in PARTS:
         common = common.parent
     return common
 
 
-def within(element: Element | None, root: Element) -> bool:
-    while element and element.depth > root.depth:
-        element = element.parent
-    return element is root
+def held_by(root: Element, elements: list[Element]) -> set[Element]:
+    """``root`` and all elements in it."""
+    held = {root}
+    for element in elements[root.order + 1:]:
+        if element.parent in held:
+            held.add(element)
+    return held
 
 
 def main_text(html: str | None) -> str:
@@ -206,18 +220,19 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    blocks = outside_furniture(parser.blocks)
+    blocks = outside_furniture(parser.elements, parser.blocks)
     if not blocks:
         return ""
-    root = article_of(blocks)
-    return "\n".join(text for element, text in blocks if within(element, root))
+    held = held_by(article_of(blocks), parser.elements)
+    return "\n".join(text for element, text in blocks if element in held)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every page.
 
     A null or empty page, and one without text outside its furniture, gives an
-    empty text. Markup may be cut off or left open. Repeated rows give a row
+    empty text. Markup may be cut off or left open; very long and deeply
+    nested pages take time in step with their length. Repeated rows give a row
     each. Other columns are not read.
     """
 

@@ -5,6 +5,7 @@ All texts, numbers and addresses here are made up for the tests."""
 import itertools
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -143,6 +144,23 @@ def test_main_text_keeps_all_parts_and_wrapped_articles():
         assert main_text.main_text(page) == parts[0]
 
 
+@pytest.mark.parametrize("name", [
+    "comment-body", "comment-thread", "user-comments", "reader-comments", "commentlist", "ad-slot", "sponsored-content",
+    "promo-card", "alert", "cookie-notice", "relatedPosts", "site-ad-box"])
+def test_furniture_inside_articles_goes(name):
+    article = f"<article><header><h1>Title</h1></header><p>{prose(1)}</p>{{}}<p>{prose(2)}</p></article>"
+    want = f"Title\n{prose(1)}\n{prose(2)}"
+    assert main_text.main_text(article.format(f"<div class='{name}'><p>{prose(3)}</p></div>")) == want
+    kept = main_text.main_text(article.format(f"<div class='text no-{name}'><p>{prose(3)}</p></div>"))
+    assert kept == f"Title\n{prose(1)}\n{prose(3)}\n{prose(2)}"
+
+
+def test_deeply_nested_pages_take_little_time():
+    begun = time.perf_counter()
+    assert main_text.main_text("<div>a" * 20_000).count("a") == 20_000
+    assert time.perf_counter() - begun < 3
+
+
 # Benchmark contamination
 
 
