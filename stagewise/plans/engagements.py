@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.expressions import elapsed_days
@@ -64,19 +64,23 @@ def developer_repeat_hires(spark: SparkSession, root: str) -> DataFrame:
         F.col("median").cast("double").alias("median_days"), "max_days")
 
 
+def corrected_stage(stage: str) -> Column:
+    """The stage, named ``curr_stage``, without known spelling mistakes."""
+    spelling = F.create_map(*[F.lit(text) for pair in MISSPELT_STAGES.items() for text in pair])
+    return F.coalesce(spelling[F.col(stage)], F.col(stage)).alias("curr_stage")
+
+
 def forecast(core: DataFrame, history: DataFrame) -> DataFrame:
     """Per current stage of open opportunities: their value, and what share of it to expect.
 
     ``core`` has opportunityid, curr_stage and value of all reported opportunities. An opportunity
     is decided once it has started, completed or been lost. The share of a stage is that of
     decided ones that were ever in it and started; a stage that none was in gives null."""
-    corrected = lambda stage: F.coalesce(F.create_map(*[F.lit(text) for pair in MISSPELT_STAGES.items() for text in pair])[
-        F.col(stage)], F.col(stage)).alias("curr_stage")
     decided = F.coalesce("start_first", "complete_last", "lost_last").isNotNull()
     cases = materialize(core.join(opp.milestones(history), "opportunityid", "left").select(
-        "opportunityid", corrected("curr_stage"), "value", decided.alias("decided"),
+        "opportunityid", corrected_stage("curr_stage"), "value", decided.alias("decided"),
         F.col("start_first").isNotNull().cast("bigint").alias("started")), "sales-cases")
-    passed = history.select("opportunityid", corrected("stagename")).distinct().join(
+    passed = history.select("opportunityid", corrected_stage("stagename")).distinct().join(
         cases.where("decided").select("opportunityid", "started"), "opportunityid").groupBy("curr_stage").agg(
         F.count(F.lit(1)).alias("decided"), F.sum("started").alias("started"))
     waiting = cases.where("not decided").groupBy("curr_stage").agg(
