@@ -196,14 +196,15 @@ def open_texts(texts: DataFrame) -> DataFrame:
     that another component has too, the rarest first.
 
     ``texts`` has id, component, n_shingles and shingles. Dropped texts leave fewer
-    shingles in common, so this is repeated until all that are left have enough."""
+    shingles in common, so this is repeated until all that are left have enough. Shingles are
+    many times the texts, so they meet in a shuffle and never pass through the driver."""
     before, count = None, texts.count()
     while count != before:
         spread = materialize(texts.select("component", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
             F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where(
             "least < most").select("shingle", "n"), "spread-shingles")
         rows = texts.select("id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-        ranked = rows.join(small_side(spread), "shingle").groupBy("id", "component", "n_shingles").agg(
+        ranked = rows.join(spread, "shingle").groupBy("id", "component", "n_shingles").agg(
             F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
         texts = materialize(ranked.where(F.size("ranked") * 100 >= F.col("n_shingles") * LEAST_PERCENT).withColumn(
             "shingles", F.col("ranked.shingle")), "open-texts")

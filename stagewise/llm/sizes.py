@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few numbers, so some tens of megabytes at most.
-MOST_BROADCAST_ROWS = 2_000_000
+# Rows of a few numbers take up to 70 bytes each once hashed, so some tens of megabytes at most.
+MOST_BROADCAST_ROWS = 500_000
 BATCH_BYTES = "1m"
 
 

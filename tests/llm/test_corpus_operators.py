@@ -385,6 +385,14 @@ def test_components_match_brute_force(spark, monkeypatch, pivots):
         i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_no_table_of_shingles_is_broadcast(spark, monkeypatch):
+    sent, mark = [], near_duplicates.small_side
+    monkeypatch.setattr(near_duplicates, "small_side", lambda rows, *most: sent.append(rows.columns) or mark(rows, *most))
+    texts = [(i, " ".join(f"w{i % 3}x{k}" for k in range(40)) + f" end{i}") for i in range(12)]
+    assert len({row.component_id for row in near_duplicates.components(table(spark, texts)).collect()}) == 3
+    assert sent and not [columns for columns in sent if "shingle" in columns]
+
+
 def test_one_row_of_each_group_stays(spark):
     same, other, changed = prose(1, 80), prose(2, 80), prose(1, 80) + " more"
     rows = [(5, same), (3, changed), (3, changed), (3, other), (None, same), (7, None), (8, ""), (None, prose(4))]
