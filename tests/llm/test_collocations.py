@@ -59,6 +59,19 @@ def test_equals_a_plain_count(spark):
     assert phrases.collocations(docs.limit(0)).collect() == []
 
 
+def test_windows_end_where_no_frequent_triple_goes_on(spark):
+    # "a b" and "b c" are frequent, "a b c" is not; "p q r s" is frequent as a whole.
+    rows = [("en", "a b")] * 40 + [("en", "b c")] * 40 + [("en", f"a b c x{i}") for i in range(5)] + [("en", "p q r s")] * 40
+    texts = spark.createDataFrame([(lang, text.encode()) for lang, text in rows], "lang string, text binary")
+    count = lambda counts: counts.groupBy("key").sum("n").where("sum(n) >= 30")
+    pairs = phrases.frequent_filter(count(phrases.words_and_pairs(texts).where("lang is null")))
+    triples = phrases.frequent_filter(count(phrases.likely_triples(texts, pairs)))
+    lengths = Counter()
+    for row in phrases.longest_windows(texts, pairs, triples).collect():
+        lengths[sum(word != 0 for word in row[1:5])] += row.n
+    assert lengths == {2: 40 + 40 + 2 * 5 + 40, 3: 40, 4: 40}
+
+
 def test_slices_hold_all_texts(monkeypatch):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 1)
     assert [len(part) for part in phrases.slices([b"a b", b"", b"c"])] == [1, 2]
